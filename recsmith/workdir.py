@@ -15,13 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    Raises on a cluster where none is configured; only a local-mode session
+    (one machine) gets a private folder of its own.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # single-machine session: a private folder is shared by construction
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recsmith-ckpt-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir "
