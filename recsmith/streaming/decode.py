@@ -48,7 +48,10 @@ def tag_messages(messages: DataFrame, json_topics: tuple[str, ...] = (JSON_TOPIC
             delimited = F.get(fields, pos[name])
         from_json = F.try_variant_get(parsed, f"$.{name}", "string")
         decoded[name] = F.when(is_json, F.when(json_ok, from_json)).otherwise(delimited)
-    empty = lambda c: c.isNull() | (c == F.lit(""))
+
+    def empty(c):
+        return c.isNull() | (c == F.lit(""))
+
     reason = (
         F.when(empty(F.col("value")), F.lit("no_value"))
         .when(is_json & ~json_ok, F.lit("bad_json"))
