@@ -46,7 +46,9 @@ def split_rated(log: DataFrame, scheme: str = "batch") -> tuple[DataFrame, DataF
     one lazily shared plan.
     """
     tagged = rate_actions(reject_reason(log, scheme), scheme)
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
+    # the explicit null checks (implied by the reason) reach the Parquet scan
+    has_ids = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    accepted = tagged.where(has_ids & F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull()).drop("rating")
     return accepted, rejected
 
