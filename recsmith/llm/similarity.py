@@ -38,7 +38,7 @@ class JoinSettings:
 
     words: int = 5
     percent: int = 80
-    cells: int = 18
+    cells: int = 20
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -73,56 +73,63 @@ def _prefixes(docs: DataFrame, s: JoinSettings) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 sets = shingle_sets(part.column(1), s.words)
-                prefixes, digests = [], []
+                prefixes, digests, lasts = [], [], []
                 for found in sets:
                     n = len(found)
                     order = (rank[(found >> np.uint64(64 - s.cells)).astype(np.int64)].astype(np.uint64) << np.uint64(40)) | (found & np.uint64((1 << 40) - 1))
                     first = n - -(-s.percent * n // 100) + 1 if n else 0
-                    prefixes.append(found[np.argsort(order, kind="stable")[:first]].view(np.int64))
+                    rare = np.argsort(order, kind="stable")[:first]
+                    prefixes.append(found[rare].view(np.int64))
+                    lasts.append(int(order[rare[-1]]) if n else 0)
                     digests.append(_digest(found))
                 ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(x) for x in sets], pa.int64()), *(pa.array([d[i] for d in digests], pa.int64()) for i in (0, 1)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
-                    ["doc_id", "n", "d1", "d2", "prefix"],
+                     pa.array(lasts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
+                    ["doc_id", "n", "d1", "d2", "last", "prefix"],
                 )
 
-    return docs.mapInArrow(rarest, "doc_id long, n long, d1 long, d2 long, prefix array<long>")
+    return docs.mapInArrow(rarest, "doc_id long, n long, d1 long, d2 long, last long, prefix array<long>")
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, s: JoinSettings) -> DataFrame:
-    """(node, n, shingles) of the given nodes (node, doc_id, n, d1, d2)."""
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, s: JoinSettings) -> DataFrame:
+    """Those of the distinct pairs (a, b) whose whole sets are similar.
+
+    The sets are made anew from the texts of the documents that are in a pair."""
+    both = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    wanted = nodes.join(both, "node").select("node", F.col("doc_id").alias("id"), "d1", "d2")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
-                sets = shingle_sets(batch.column(0).slice(start, 256), s.words)
-                digests = [_digest(x) for x in sets]
+                part = batch.slice(start, 256)
+                sets = shingle_sets(part.column(3), s.words)
+                # rows that repeat an id with another text are not the wanted ones
+                right = [_digest(x) == d for x, d in zip(sets, zip(part.column(1).to_pylist(), part.column(2).to_pylist()))]
+                sets = [x if ok else x[:0] for x, ok in zip(sets, right)]
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([d[i] for d in digests], pa.int64()) for i in (0, 1)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["d1", "d2", "shingles"],
-                )
+                shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column(0), shingles], ["node", "shingles"]).filter(pa.array(right))
 
-    wanted = nodes.select(F.col("doc_id").alias("id")).distinct()
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-    found = texts.mapInArrow(full, "d1 long, d2 long, shingles array<long>")
-    return found.join(nodes, ["d1", "d2"]).where(F.size("shingles") == F.col("n")).select("node", "n", "shingles")
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "d1", "d2", "text")
+    sets = saved(texts.mapInArrow(full, "node long, shingles array<long>"), "sets")
+    a, b = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"s_{k}")) for k in "ab")
+    shared = F.size(F.array_intersect("s_a", "s_b"))
+    found = pairs.join(a, "a").join(b, "b").select("a", "b", (F.size("s_a") + F.size("s_b")).alias("n"), shared.alias("shared"))
+    return saved(found.where(F.col("shared") * 100 >= (F.col("n") - F.col("shared")) * s.percent).select("a", "b"), "similar")
 
 
-def _can_reach(s: JoinSettings, n: Column, m: Column, i: Column | None = None, j: Column | None = None) -> Column:
-    """Whether sets of sizes n and m can be similar, if the first shingle they
-    share stands at i and j."""
-    sizes = F.least(n, m) * 100 >= F.greatest(n, m) * s.percent
-    return sizes if i is None else sizes & (F.least(n - i, m - j) * (100 + s.percent) >= (n + m) * s.percent)
+def _prefix_size(n: Column, s: JoinSettings) -> Column:
+    return n - F.ceil(n * s.percent / 100) + 1
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, s: JoinSettings) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar."""
-    a, b = (sets.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("shingles").alias(f"s_{k}")) for k in "ab")
-    shared = F.size(F.array_intersect("s_a", "s_b"))
-    both = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), shared.alias("shared"))
-    return both.where(F.col("shared") * 100 >= (F.col("n") - F.col("shared")) * s.percent).select("a", "b")
+def _can_reach(s: JoinSettings, common: Column) -> Column:
+    """Whether sets a and b of n_a and n_b shingles with ``common`` ones in both
+    prefixes can be similar.  Up to the end of the prefix that ends first there
+    are no other common ones."""
+    rest = F.when(F.col("last_a") < F.col("last_b"), F.col("n_a") - _prefix_size(F.col("n_a"), s)).otherwise(F.col("n_b") - _prefix_size(F.col("n_b"), s))
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * s.percent
+    return sizes & ((common + rest) * (100 + s.percent) >= (F.col("n_a") + F.col("n_b")) * s.percent)
 
 
 def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -141,33 +148,42 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     alone = rows.where("n > 0").join(same.select(F.col("node").alias("row")), "row").withColumn("key", F.xxhash64("prefix"))
     groups = alone.groupBy("n", "key").agg(F.min("row").alias("group"))
-    members = saved(alone.select(F.col("row").alias("node"), "doc_id", "n", "d1", "d2", "key").join(groups, ["n", "key"]).drop("key"), "members")
-    entries = alone.join(groups.select(F.col("group").alias("row")), "row").select(F.col("row").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
-    order = F.col("at") * F.lit(1 << 32) + F.pmod(F.xxhash64("group"), F.lit(1 << 32))
-    leads = entries.groupBy("shingle").agg(F.count("*").alias("groups"), F.min_by("group", order).alias("lead"), F.min(order).alias("purity")).where("groups > 1")
-    shared = saved(entries.join(leads.drop("groups"), "shingle"), "shared")
-
-    near = shared.where("group <> lead").groupBy("group").agg(F.min_by("lead", "purity").alias("lead"))
+    members = saved(alone.select(F.col("row").alias("node"), "doc_id", "n", "d1", "d2", "last", "key").join(groups, ["n", "key"]).drop("key"), "members")
+    entries = alone.join(groups.select(F.col("group").alias("row")), "row").select(F.col("row").alias("group"), "n", F.explode("prefix").alias("shingle"))
+    often = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
+    shared = saved(entries.join(often, "shingle"), "shared")
+
+    # the purest group of those that share a shingle has the fewest of its own
+    own = _prefix_size(F.first("n"), s) - F.count("*")
+    purity = shared.groupBy("group").agg((own * F.lit(1 << 32) + F.pmod(F.xxhash64("group"), F.lit(1 << 32))).alias("purity"))
+    ranked = shared.join(purity, "group")
+    leads = ranked.groupBy("shingle").agg(F.min_by("group", "purity").alias("lead"))
+    led = saved(shared.join(leads, "shingle").select("shingle", "group", "lead"), "led")
+    info = members.where("node = group")
+    a, b = (info.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("last").alias(f"last_{k}")) for k in "ab")
+    near = led.where("group <> lead").groupBy(F.col("group").alias("a"), F.col("lead").alias("b")).agg(F.count("*").alias("common"))
+    near = near.join(a, "a").join(b, "b").where(_can_reach(s, F.col("common"))).groupBy(F.col("a").alias("group")).agg(F.max_by("b", "common").alias("lead"))
     pairs = members.join(near, "group").select(F.col("node").alias("a"), F.col("lead").alias("b")).unionByName(
         members.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"))
     )
-    involved = shared.select("group").unionByName(members.where("node <> group").select("group")).distinct()
-    sets = saved(_full_sets(docs, members.join(involved, "group"), s), "sets").dropDuplicates(["node"])
-    links = saved(_verified(pairs, sets, s), "near")
-    first = saved(components(links), "components")
-
-    labelled = members.select("node", "group").join(first, "node", "left").select("node", "group", F.coalesce("component", "node").alias("component"))
-    lead = labelled.where("node = group").select(F.col("group").alias("lead"), F.col("component").alias("main"))
-    entries = saved(shared.select("shingle", "at", "n", "group", "lead").join(labelled, "group").join(lead, "lead"), "entries")
-    apart = entries.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("at", "n", "node", "component")))
-    still = apart.join(entries, "shingle").where(
-        (F.col("component") != F.col("component_a"))
-        & ((F.col("component") == F.col("main")) | (F.col("node") > F.col("node_a")))
-        & _can_reach(s, F.col("n_a"), F.col("n"), F.col("at_a"), F.col("at"))
-    )
-    pairs = still.select(F.col("node_a").alias("a"), F.col("node").alias("b"), F.col("component_a").alias("ca"), F.col("component").alias("cb")).distinct()
-    pairs = saved(pairs, "pairs")
-    more = _verified(pairs.select("a", "b"), sets, s).join(pairs, ["a", "b"]).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+    first = saved(components(_verified(saved(pairs, "pairs"), members, docs, s)), "components")
+
+    labelled = members.select("node", "group", "n", "last").join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = labelled.where("node = group").select(F.col("group").alias("lead"), F.col("component").alias("main"))
+    placed = saved(led.join(labelled, "group").join(main, "lead").drop("lead", "group"), "placed")
+    columns = ["node", "n", "last", "component"]
+    apart = placed.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
+    others = placed.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in columns))
+    once = (F.col("component_b") == F.col("main")) | (F.col("node_b") > F.col("node_a"))
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * s.percent
+    still = apart.join(others, "shingle").where((F.col("component_a") != F.col("component_b")) & once & sizes)
+    ends = [f"{c}_{k}" for k in "ab" for c in columns]
+    # a pair may meet once from either side, so that its common shingles are in two rows
+    low = F.col("node_a") < F.col("node_b")
+    turned = [F.when(low, F.col(c)).otherwise(F.col(c[:-1] + ("b" if c[-1] == "a" else "a"))).alias(c) for c in ends]
+    still = still.select(*turned).groupBy(*ends).agg(F.count("*").alias("common")).where(_can_reach(s, F.col("common")))
+    pairs = saved(still.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.col("component_a").alias("ca"), F.col("component_b").alias("cb")), "pairs")
+    more = _verified(pairs.select("a", "b"), members, docs, s).join(pairs, ["a", "b"]).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
     second = components(more).select(F.col("node").alias("component"), F.col("component").alias("joined"))
 
     whole = first.join(second, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
