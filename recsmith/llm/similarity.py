@@ -47,7 +47,7 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _frequencies(docs: DataFrame, s: JoinSettings) -> np.ndarray:
-    """Shingle counts of all documents, by cell."""
+    """How much fuller than others each cell of shingles is, over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << s.cells, np.int64)
@@ -58,15 +58,18 @@ def _frequencies(docs: DataFrame, s: JoinSettings) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << s.cells, np.int64)
-    counts[rows["cell"]] = rows["n"]
-    return np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
+    cells = saved(docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
+    mean = (cells.agg(F.sum("n")).first()[0] or 0) / (1 << s.cells)
+    level = F.least(F.round(8 * F.log2(F.col("n") / max(mean, 1.0))), F.lit(255)).cast("short").alias("level")
+    levels = np.zeros(1 << s.cells, np.uint8)  # most cells are as full as chance makes them
+    for row in cells.where(F.col("n") > mean + 4 * mean**0.5 + 1).select("cell", level).toLocalIterator():
+        levels[row.cell] = max(1, row.level)
+    return levels
 
 
 def _prefixes(docs: DataFrame, s: JoinSettings) -> DataFrame:
     """Size, digest and rarest shingles of each document's set."""
-    rank = _frequencies(docs, s)
+    levels = _frequencies(docs, s)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +79,7 @@ def _prefixes(docs: DataFrame, s: JoinSettings) -> DataFrame:
                 prefixes, digests, lasts = [], [], []
                 for found in sets:
                     n = len(found)
-                    order = (rank[(found >> np.uint64(64 - s.cells)).astype(np.int64)].astype(np.uint64) << np.uint64(40)) | (found & np.uint64((1 << 40) - 1))
+                    order = (levels[(found >> np.uint64(64 - s.cells)).astype(np.int64)].astype(np.uint64) << np.uint64(40)) | (found & np.uint64((1 << 40) - 1))
                     first = n - -(-s.percent * n // 100) + 1 if n else 0
                     rare = np.argsort(order, kind="stable")[:first]
                     prefixes.append(found[rare].view(np.int64))
