@@ -152,7 +152,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     alone = rows.where("n > 0").join(same.select(F.col("node").alias("row")), "row").withColumn("key", F.xxhash64("prefix"))
     groups = alone.groupBy("n", "key").agg(F.min("row").alias("group"))
     members = saved(alone.select(F.col("row").alias("node"), "doc_id", "n", "d1", "d2", "last", "key").join(groups, ["n", "key"]).drop("key"), "members")
-    entries = alone.join(groups.select(F.col("group").alias("row")), "row").select(F.col("row").alias("group"), "n", F.explode("prefix").alias("shingle"))
+    entries = alone.join(groups.select(F.col("group").alias("row")), "row").select(F.col("row").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
     often = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
     shared = saved(entries.join(often, "shingle"), "shared")
 
@@ -161,7 +161,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     purity = shared.groupBy("group").agg((own * F.lit(1 << 32) + F.pmod(F.xxhash64("group"), F.lit(1 << 32))).alias("purity"))
     ranked = shared.join(purity, "group")
     leads = ranked.groupBy("shingle").agg(F.min_by("group", "purity").alias("lead"))
-    led = saved(shared.join(leads, "shingle").select("shingle", "group", "lead"), "led")
+    led = saved(shared.join(leads, "shingle").select("shingle", "at", "group", "lead"), "led")
     info = members.where("node = group")
     a, b = (info.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("last").alias(f"last_{k}")) for k in "ab")
     near = led.where("group <> lead").groupBy(F.col("group").alias("a"), F.col("lead").alias("b")).agg(F.count("*").alias("common"))
@@ -175,16 +175,21 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     main = labelled.where("node = group").select(F.col("group").alias("lead"), F.col("component").alias("main"))
     placed = saved(led.join(labelled, "group").join(main, "lead").drop("lead", "group"), "placed")
     columns = ["node", "n", "last", "component"]
-    apart = placed.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
-    others = placed.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in columns))
+    apart = placed.where("component <> main").select("shingle", F.col("at").alias("at_a"), *(F.col(c).alias(f"{c}_a") for c in columns))
+    others = placed.select("shingle", "main", F.col("at").alias("at_b"), *(F.col(c).alias(f"{c}_b") for c in columns))
     once = (F.col("component_b") == F.col("main")) | (F.col("node_b") > F.col("node_a"))
     sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * s.percent
-    still = apart.join(others, "shingle").where((F.col("component_a") != F.col("component_b")) & once & sizes)
+    # what stands before the first common shingle is not common
+    early = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) * (100 + s.percent) >= (F.col("n_a") + F.col("n_b")) * s.percent
+    still = apart.join(others, "shingle").where((F.col("component_a") != F.col("component_b")) & once & sizes & early)
     ends = [f"{c}_{k}" for k in "ab" for c in columns]
-    # a pair may meet once from either side, so that its common shingles are in two rows
+    # a pair may meet from either side
     low = F.col("node_a") < F.col("node_b")
     turned = [F.when(low, F.col(c)).otherwise(F.col(c[:-1] + ("b" if c[-1] == "a" else "a"))).alias(c) for c in ends]
-    still = still.select(*turned).groupBy(*ends).agg(F.count("*").alias("common")).where(_can_reach(s, F.col("common")))
+    still = still.select(*turned).distinct()
+    for k in "ab":
+        still = still.join(alone.select(F.col("row").alias(f"node_{k}"), F.col("prefix").alias(f"prefix_{k}")), f"node_{k}")
+    still = still.where(_can_reach(s, F.size(F.array_intersect("prefix_a", "prefix_b"))))
     pairs = saved(still.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.col("component_a").alias("ca"), F.col("component_b").alias("cb")), "pairs")
     more = _verified(pairs.select("a", "b"), members, docs, s).join(pairs, ["a", "b"]).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
     second = components(more).select(F.col("node").alias("component"), F.col("component").alias("joined"))

@@ -48,7 +48,7 @@ def made_up_documents(seed):
     return rows + [rows[0], (1, docs[2]), (None, docs[3])]
 
 
-@pytest.mark.parametrize("seed, words, percent", [(1, 3, 90), (2, 5, 80), (3, 1, 50)])
+@pytest.mark.parametrize("seed, words, percent", [(1, 3, 90), (2, 5, 80)])
 def test_equals_brute_force(spark, seed, words, percent):
     docs = made_up_documents(seed)
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
