@@ -29,12 +29,12 @@ def smallest_draws(word: Column, count: Column, places: int) -> list[Column]:
     """For each place the smallest value that any (hashed word, count) draws.
 
     A gamma variate of shape 2 is the negative logarithm of the product of two
-    uniform ones, which are 16 bits each of the word's hash for that place."""
+    uniform ones; these are bits of the word's hash for that place."""
     weight, out = F.ln(count), []
     for k in range(places):
         bits = F.xxhash64(word, F.lit(k))
-        a, b, c, d = ((F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(65535)) + 0.5) / 65536.0 for i in (0, 16, 32, 48))
-        beta = F.shiftrightunsigned(F.xxhash64(word, F.lit(-1 - k)), 11) / float(1 << 53)
+        a, b, c, d = ((F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(4095)) + 0.5) * (1 / 4096) for i in (0, 12, 24, 36))
+        beta = F.shiftrightunsigned(bits, 48) * (1 / 65536)
         r, log_c = -F.ln(a * b), F.ln(-F.ln(c * d))
         out.append(F.min(log_c - r * (F.floor(weight / r + beta) - beta + 1)))
     return out
