@@ -105,7 +105,7 @@ def _forward(chars: str, start: int, stop: int, v: Vocabulary, score: list[float
     get, longest, whole = v.pieces.get, v.longest, len(chars)
     for at in range(start, stop):
         here, spell = score[at], True
-        for end in range(at + 1, min(at + longest, whole) + 1):
+        for end in range(at + 1, (at + longest if at + longest < whole else whole) + 1):
             piece = get(chars[at:end], 0)
             if piece:
                 if end == at + 1:
@@ -159,25 +159,30 @@ def _words(text: str, v: Vocabulary) -> list[str]:
 
 
 class WordPieces(dict):
-    """Ids of recent words, at most ``limit``, as the bytes of 32-bit integers.
+    """Ids of recent words, at most two generations of ``limit``, as the bytes of
+    32-bit integers.  All ways through a text meet where a word ends."""
 
-    All ways through a text meet where a word ends."""
-
-    def __init__(self, v: Vocabulary, limit: int = 300_000):
+    def __init__(self, v: Vocabulary, limit: int = 150_000):
         super().__init__()
-        self.vocabulary, self.limit = v, limit
+        self.vocabulary, self.limit, self.old = v, limit, {}
 
     def __missing__(self, word: str) -> bytes:
+        v = self.vocabulary
+        if len(word) > 64:
+            parts = (word[i : i + 65536] for i in range(0, len(word), 65536))
+            return b"".join(array("i", x).tobytes() for x in stream(parts, v))
         if len(self) >= self.limit:
+            self.old = dict(self)
             self.clear()
-        v = self.vocabulary
-        if 2 < len(word) <= 64 and word[-2:] not in v.pairs:  # such as a full stop
-            ids = self[word] = self[word[:-1]] + self[word[-1]]
-            return ids
-        parts = (word[i : i + 65536] for i in range(0, len(word), 65536))
-        ids = b"".join(array("i", x).tobytes() for x in stream(parts, v))
-        if len(word) <= 64:
-            self[word] = ids
+        ids = self.old.get(word)
+        if ids is None:
+            if len(word) > 2 and word[-2:] not in v.pairs:  # such as a full stop
+                ids = self[word[:-1]] + self[word[-1]]
+            else:
+                score, back = [0.0], [(0, 0)]
+                _forward(word, 0, len(word), v, score, back)
+                ids = array("i", _ids(word, len(word), v, back)).tobytes()
+        self[word] = ids
         return ids
 
     def of(self, text: str) -> np.ndarray:
