@@ -51,17 +51,19 @@ def read_reviews(spark: SparkSession, root: str, name: str = "reviews") -> DataF
 def read_delimited(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = FIELD_SEP
 ) -> DataFrame:
-    """Headerless delimited text with a fixed schema and quoting switched off.
+    """Headerless delimited text with a fixed schema.
 
-    Quoting is off so that a field opening with an unmatched double quote
-    cannot swallow the next field.  Use ``sep=","`` for comma files.
+    Fields of comma files (``sep=","``) may be quoted.  With any other separator
+    quoting is off, so that a field opening with an unmatched double quote
+    cannot swallow the next field.
     """
+    quote, escape = ('"', "\\") if sep == "," else ("\u0000", "\u0000")
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", "false")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
+        .option("quote", quote)
+        .option("escape", escape)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

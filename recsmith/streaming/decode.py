@@ -37,8 +37,11 @@ def tag_messages(messages: DataFrame, json_topics: tuple[str, ...] = (JSON_TOPIC
     is_json = F.col("topic").isin(*json_topics)
     fields = F.split(F.col("value"), FIELD_SEP, -1)
     # Strict JSON parse; null for anything that is not valid JSON.
-    parsed = F.try_parse_json(F.col("value"))
-    json_ok = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value; as the first element of an array,
+    # followed by a mark, a value with anything behind it is found out.
+    parsed = F.try_parse_json(F.when(is_json, F.concat(F.lit("["), F.col("value"), F.lit(',"end"]'))))
+    single = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "string").isNull()
+    json_ok = F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT") & single, F.lit(False))
     pos = {"user_id": None, "item_id": 1, "action": 2, "v_date": 3, "v_time": 4}
     decoded = {}
     for name in EVENT_FIELDS:
@@ -46,7 +49,7 @@ def tag_messages(messages: DataFrame, json_topics: tuple[str, ...] = (JSON_TOPIC
             delimited = F.col("key")
         else:
             delimited = F.get(fields, pos[name])
-        from_json = F.try_variant_get(parsed, f"$.{name}", "string")
+        from_json = F.try_variant_get(parsed, f"$[0].{name}", "string")
         decoded[name] = F.when(is_json, F.when(json_ok, from_json)).otherwise(delimited)
 
     def empty(c):
@@ -80,14 +83,15 @@ def decoded_events(spark: SparkSession, root: str, name: str = "log_messages") -
 
 
 def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Keep messages at or after their partition's start offset.
+    """Keep messages at or after their partition's start offset, and all of a
+    partition without one.
 
     ``starts``: ``topic, partition, start`` (one row per topic partition, so
     it is broadcast).  On a Kafka source the same offsets are passed as
     ``startingOffsets`` and apply only to a new checkpoint.
     """
-    return messages.join(F.broadcast(starts), ["topic", "partition"]).where(
-        F.col("offset") >= F.col("start")
+    return messages.join(F.broadcast(starts), ["topic", "partition"], "left").where(
+        F.col("start").isNull() | (F.col("offset") >= F.col("start"))
     ).drop("start")
 
 

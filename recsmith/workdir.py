@@ -3,7 +3,7 @@
 Jobs that materialise intermediate tables, keep streaming checkpoints or save
 model versions need a folder every executor can reach.  On a cluster that is
 the folder named by ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-directory); a job never falls back to a machine-local temporary folder.
+directory); only a session on a single machine may do without that setting.
 """
 
 from __future__ import annotations

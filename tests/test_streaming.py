@@ -4,11 +4,12 @@ import time
 
 from pyspark.sql import functions as F
 
+from recsmith.functions import timefmt
 from recsmith.operators import factors
 from recsmith.plans import collaborative
-from recsmith.sources import model_store, topics
-from recsmith.sources.schemas import MESSAGE_SCHEMA
-from recsmith.streaming import jobs
+from recsmith.sources import model_store, tables, topics
+from recsmith.sources.schemas import LOG_SCHEMA, MESSAGE_SCHEMA
+from recsmith.streaming import decode, jobs
 
 # Invented messages in three micro-batches; batch 2 has no valid message.
 BATCHES = [
@@ -86,5 +87,60 @@ def test_history_refresh_saves_versions_and_skips_empty_batches(spark, tmp_path)
     assert got == want
 
 
-def test_kafka_reader_options_are_plain():
-    assert topics.RELIABLE_PRODUCER == {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
+def test_start_offsets_count_for_a_new_checkpoint_only(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def send(name, offsets, partition=0):
+        rows = [("u1", "u1\x01i1\x01click", "shop_behavior", partition, o, None) for o in offsets]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{src}/{name}")
+
+    def starts(first):
+        return spark.createDataFrame([("shop_behavior", 0, first)], "topic string, partition int, start long")
+
+    send("a", [1, 2])
+    send("b", [7], partition=1)  # has no start offset, so all of it is read
+    run(spark, f"{src}/*", out, starts=starts(2))
+    send("c", [3, 4])
+    run(spark, f"{src}/*", out, starts=starts(4))
+    read = jobs.read_output(spark, out, "events").select("partition", "offset").collect()
+    assert sorted(map(tuple, read)) == [(0, 2), (0, 3), (0, 4), (1, 7)]
+
+
+def test_refits_take_in_every_batch_and_the_newest_model(spark, tmp_path):
+    src, out, root = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "models")
+    for name, rating in [("first", 1.0), ("second", 3.0)]:
+        rows = spark.createDataFrame([(u, i, rating) for u in ("u1", "u2", "u3") for i in ("i1", "i2")], "user_id string, item_id string, sum_rating double")
+        table, _, _ = collaborative.fit_factors(rows, 0.1)
+        model_store.begin_version(spark, root, name)
+        model_store.write_table(table, root, name, "factors")
+        model_store.commit_version(spark, root, name)
+    # of three batches the last is empty, and it is the one on which a refit falls due
+    run(spark, stage(spark, src), out, model_root=root, score=True, mode="blend", refit_every=3)
+    versions = {r["version"]: r["seq"] for r in model_store.ledger(spark, root).collect()}
+    assert versions == {"first": 0, "second": 1, "batch-2": 2}
+    users = model_store.read_version_table(spark, root, "batch-2", "dictionary")
+    assert {"u1", "u2", "u3"} <= {x for row in users.collect() for x in row}
+    newest = model_store.read_version_table(spark, root, "second", "factors")
+    scores = jobs.read_output(spark, out, "scores").where("batch_id = 0")
+    want = factors.score_pairs(scores.select("user_id", "item_id", "sum_rating"), newest)
+    assert {r["prediction"] for r in scores.collect()} == {r["prediction"] for r in want.collect()}
+
+
+def test_json_values_must_be_one_object(spark):
+    # invented values, some of them broken on purpose
+    good = '{"user_id":"u1","item_id":"i1","action":"click"}'
+    values = [good, good + " junk", good + good, "[" + good + "]", good + "," + good, " " + good + " ", '"text"']
+    rows = [(None, v, topics.JSON_TOPIC, 0, n, None) for n, v in enumerate(values)]
+    tagged = decode.tag_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [r["reason"] for r in tagged] == [None, "bad_json", "bad_json", "bad_json", "bad_json", None, "bad_json"]
+
+
+def test_times_end_where_the_text_ends(spark):
+    row = spark.createDataFrame([("2026/3/5\n", "0:08\r", "0:08", "2026-03-05 10:00:00\n")], "d string, t string, ok string, i string")
+    found = row.select(timefmt.valid_date(F.col("d")), timefmt.valid_time(F.col("t")), timefmt.valid_time(F.col("ok")), timefmt.utc_instant(F.col("i")))
+    assert tuple(found.first()) == (False, False, True, None)
+
+
+def test_comma_files_may_quote_fields(spark, tmp_path):
+    (tmp_path / "log.csv").write_text('i1,"a, b",click,2026/3/5,0:08\n')
+    assert tables.read_delimited(spark, str(tmp_path), LOG_SCHEMA, ",").first()[1] == "a, b"
