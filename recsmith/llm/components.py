@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from recsmith.llm.tables import saved
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node but the centres has one link, to a centre."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return not ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("n")).where("n > 1").agg(F.count("*")).first()[0]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its
     smallest node.
@@ -17,19 +25,13 @@ def components(edges: DataFrame) -> DataFrame:
     of turns that grows with the logarithm of its size.  No step gathers a
     node's neighbours, however many they are."""
     links = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    print_of = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
-    before = links.agg(print_of.alias("p")).first().p
-    while before[0]:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = saved(small.unionByName(least.withColumnRenamed("least", "b")).distinct(), "links")
-        now = links.agg(print_of.alias("p")).first().p
-        if now == before:
-            break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
