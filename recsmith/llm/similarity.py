@@ -47,7 +47,10 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _frequencies(docs: DataFrame, s: JoinSettings) -> np.ndarray:
-    """How much fuller than others each cell of shingles is, over all documents."""
+    """How full each cell of shingles is over all documents, by its logarithm.
+
+    Even a shingle that only a few documents have makes its cell fuller than
+    most, so it rarely gets among the first of a document's order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << s.cells, np.int64)
@@ -58,12 +61,11 @@ def _frequencies(docs: DataFrame, s: JoinSettings) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "n"])
 
-    cells = saved(docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
-    mean = (cells.agg(F.sum("n")).first()[0] or 0) / (1 << s.cells)
-    level = F.least(F.round(8 * F.log2(F.col("n") / max(mean, 1.0))), F.lit(255)).cast("short").alias("level")
-    levels = np.zeros(1 << s.cells, np.uint8)  # most cells are as full as chance makes them
-    for row in cells.where(F.col("n") > mean + 4 * mean**0.5 + 1).select("cell", level).toLocalIterator():
-        levels[row.cell] = max(1, row.level)
+    cells = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    # six bytes a cell, whatever the size of the corpus
+    found = cells.select("cell", F.round(512 * F.log2(F.col("n") + 1)).cast("short").alias("level")).toArrow()
+    levels = np.zeros(1 << s.cells, np.uint16)
+    levels[found.column("cell").to_numpy()] = found.column("level").to_numpy()
     return levels
 
 
