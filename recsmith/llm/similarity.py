@@ -146,15 +146,18 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     none take part like any other."""
     s = settings
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = saved(_prefixes(docs, s).withColumn("row", F.monotonically_increasing_id()), "prefixes")
-    small = ["row", "doc_id", "n", "d1", "d2"]
-    same = rows.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("row").alias("node"))
-    node = saved(rows.select(*small).join(same, ["n", "d1", "d2"], "left").withColumn("node", F.coalesce("node", "row")), "nodes")
-
-    alone = rows.where("n > 0").join(same.select(F.col("node").alias("row")), "row").withColumn("key", F.xxhash64("prefix"))
-    groups = alone.groupBy("n", "key").agg(F.min("row").alias("group"))
-    members = saved(alone.select(F.col("row").alias("node"), "doc_id", "n", "d1", "d2", "last", "key").join(groups, ["n", "key"]).drop("key"), "members")
-    entries = alone.join(groups.select(F.col("group").alias("row")), "row").select(F.col("row").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
+    rows = _prefixes(docs, s).withColumns({"row": F.monotonically_increasing_id(), "key": F.xxhash64("prefix")})
+    rows = saved(rows, "prefixes")
+    # equal sets have equal prefixes, so the first row of a group also stands for its set
+    small = rows.select("row", "doc_id", "n", "d1", "d2", "last", "key")
+    same = small.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("row").alias("node"))
+    groups = small.where("n > 0").groupBy("n", "key").agg(F.min("row").alias("group"))
+    node = small.join(same, ["n", "d1", "d2"], "left").join(groups, ["n", "key"], "left")
+    node = saved(node.drop("key").withColumn("node", F.coalesce("node", "row")), "nodes")
+
+    members = node.where("n > 0 and node = row").drop("row")
+    leaders = members.where("node = group").select(F.col("node").alias("row"))
+    entries = rows.select("row", "n", "prefix").join(leaders, "row").select(F.col("row").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
     often = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
     shared = saved(entries.join(often, "shingle"), "shared")
 
@@ -190,7 +193,7 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     turned = [F.when(low, F.col(c)).otherwise(F.col(c[:-1] + ("b" if c[-1] == "a" else "a"))).alias(c) for c in ends]
     still = still.select(*turned).distinct()
     for k in "ab":
-        still = still.join(alone.select(F.col("row").alias(f"node_{k}"), F.col("prefix").alias(f"prefix_{k}")), f"node_{k}")
+        still = still.join(rows.select(F.col("row").alias(f"node_{k}"), F.col("prefix").alias(f"prefix_{k}")), f"node_{k}")
     still = still.where(_can_reach(s, F.size(F.array_intersect("prefix_a", "prefix_b"))))
     pairs = saved(still.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.col("component_a").alias("ca"), F.col("component_b").alias("cb")), "pairs")
     more = _verified(pairs.select("a", "b"), members, docs, s).join(pairs, ["a", "b"]).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
