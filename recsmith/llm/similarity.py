@@ -158,7 +158,10 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     members = node.where("n > 0 and node = row").drop("row")
     leaders = members.where("node = group").select(F.col("node").alias("row"))
     entries = rows.select("row", "n", "prefix").join(leaders, "row").select(F.col("row").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
-    often = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
+    # the members of a group meet at its first shingle, also if no other group has it
+    several = members.where("node <> group").select("group").distinct().withColumn("at", F.lit(0))
+    meeting = entries.select("group", "at", "shingle").where("at = 0").join(several, ["group", "at"]).select("shingle")
+    often = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle").unionByName(meeting).distinct()
     shared = saved(entries.join(often, "shingle"), "shared")
 
     # the purest group of those that share a shingle has the fewest of its own

@@ -56,5 +56,22 @@ def test_equals_brute_force(spark, seed, words, percent):
     assert sorted((tuple(r) for r in found.collect()), key=str) == brute_force(docs, words, percent)
 
 
+def test_versions_that_are_unlike_the_first(spark):
+    """Of three versions of a page only the last two are similar.  With a single
+    cell all shingles seem equally frequent, so many versions have one prefix."""
+    r = random.Random(3)  # invented texts
+    docs = []
+    for page in range(40):
+        base = [f"w{r.randrange(10**6)}" for _ in range(100)]
+        for at in (10, 50, 51):
+            docs.append(" ".join([*base[:at], f"v{at}", *base[at + 1 :]]))
+        if page % 2:  # quotes a part, so that some shingles are not the page's alone
+            docs.append(" ".join(base[60:90] + [f"q{r.randrange(10**6)}" for _ in range(70)]))
+    docs = list(enumerate(docs))
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    found = similar_groups(table, JoinSettings(words=3, percent=90, cells=0))
+    assert sorted((tuple(r) for r in found.collect()), key=str) == brute_force(docs, 3, 90)
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
