@@ -26,43 +26,77 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
+_LEAST = 20
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Digests (MD5, SHA-1, SHA-2 in hexadecimal, subresource hashes), UUIDs and plain numbers.
+_PART = re.compile(r"[A-Za-z0-9]{4,}")
+#: Nucleotide sequences, digests (MD5, SHA-1, SHA-2 in hexadecimal, subresource hashes), UUIDs and plain numbers.
 _KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|sha(?:256|384|512)-[A-Za-z0-9+/]+=*|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)"
+    r"|sha(?:256|384|512)-[A-Za-z0-9+/]+=*|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+|[ACGTUN]+|[acgtun]+)"
 )
 
 
 @dataclass(frozen=True)
 class SecretSettings:
-    """A string is random if it has at most ``per_token`` characters a token and
-    mixes letters with digits.  ``tokenizers``: folder of the vocabulary files,
+    """A string is random if it has at most ``per_token`` characters a token.
+    ``tokenizers``: folder of the vocabulary files,
     by default the one that TOKENIZER_DIR names on each machine."""
 
     per_token: float = 1.9
     tokenizers: str | None = None
 
 
+def _left_over(start: int, end: int, base: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the sorted spans ``base`` leave of a run, if it is long enough to test."""
+    for s, e in base:
+        if s < end and start < e:
+            if s - start >= _LEAST:
+                yield start, s
+            start = e
+    if end - start >= _LEAST:
+        yield start, end
+
+
+def _random(text: str, start: int, end: int, encoding, per_token: float) -> list[tuple[int, int]]:
+    """The run itself if it is random, or else the random stretches in it.
+
+    A stretch is made of neighbouring parts between separators that are random
+    each; parts too short to tell neither begin nor break one."""
+
+    def fine(run: str) -> bool:
+        return not _KNOWN.fullmatch(run) and len(run) <= per_token * len(encoding.encode_ordinary(run))
+
+    run = text[start:end]
+    if _KNOWN.fullmatch(run):
+        return []
+    if re.search(r"[0-9]", run) and re.search(r"[A-Za-z]", run) and fine(run):
+        return [(start, end)]
+    stretches, joined = [], False
+    for m in _PART.finditer(run):
+        if not fine(m[0]):
+            joined = False
+        elif joined:
+            stretches[-1][1] = m.end()
+        else:
+            stretches.append([*m.span()])
+            joined = True
+    return [(start + s, start + e) for s, e in stretches if e - s >= _LEAST and fine(run[s:e])]
+
+
 def find(text: str, encoding, per_token: float) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, by start, then kind as in KINDS.
-    Positions are code points.  Random strings that touch another kind's match
-    are that match's and not listed again."""
+    Positions are code points.  Other kinds' matches are cut out of a run of
+    characters before what is left of it is tested."""
     found = []
     if "=" in text or ":" in text:
         found += [(*m.span(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [(*m.span(), 1) for m in ACCESS.finditer(text)]
     found += [(*m.span(), 2) for m in HEX.finditer(text)]
-    base = list(found)
+    base = sorted((s, e) for s, e, _ in found)
     for m in _RUN.finditer(text):
-        run = m[0]
-        if run.isalpha() or _KNOWN.fullmatch(run) or not re.search(r"[0-9]", run) or not re.search(r"[A-Za-z]", run):
-            continue
-        if any(s < m.end() and m.start() < e for s, e, _ in base):
-            continue
-        if len(run) <= per_token * len(encoding.encode_ordinary(run)):
-            found.append((*m.span(), 3))
+        for start, end in _left_over(*m.span(), base):
+            found += [(s, e, 3) for s, e in _random(text, start, end, encoding, per_token)]
     return [(s, e, KINDS[k]) for s, e, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 

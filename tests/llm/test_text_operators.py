@@ -61,6 +61,11 @@ SECRETS = [
     ("key Zq8Xw3Lk0Vb7Rt5Np2Jd9Hf4 end", [("random", 4, 28)]),
     ("123e4567-e89b-12d3-a456-426614174000", []),
     ("internationalization_of_configuration_2024", []),
+    ("/services/webhooks/incoming/notifications/organization/history/Zq8Xw3Lk0Vb7Rt5Np2Jd9Hf4", [("random", 63, 87)]),
+    ("key qzxwvkjhgfpbtdmrclnsyqxzvkwjhpgf end", [("random", 4, 36)]),
+    ("AKIA" + "A1" * 8 + "/Zq8Xw3Lk0Vb7Rt5Np2Jd9Hf4", [("access", 0, 20), ("random", 20, 45)]),
+    ("/services/webhooks/incoming/notifications/organization/history/Zq8Xw3Lk0Vb/7Rt5Np2Jd9Hf4", [("random", 63, 88)]),
+    ("Donaudampfschifffahrtsgesellschaft ACGTTGCAACGGTTACGATCCGATAC", []),
 ]
 
 
@@ -72,8 +77,8 @@ def test_secrets(spark):
         assert [(s.kind, s.start, s.end) for s in row.s] == want
         if not want:
             assert row.clean == row.text
-        else:
-            assert f"[{want[0][0]}]" in row.clean and row.text[want[0][1] : want[0][2]] not in row.clean
+        for kind, start, end in want:
+            assert f"[{kind}]" in row.clean and row.text[start:end] not in row.clean
 
 
 def test_packing(spark, texts):
