@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from recsmith.llm.components import components
 from recsmith.llm.tables import saved
 
+#: Query parameters that do not change a page.
+TRACKING = r"(?i)(?:^|&)(?:utm_[a-z_]+|gclid|dclid|fbclid|msclkid|yclid|mc_cid|mc_eid)=[^&]*"
+
 
 def host_of(url: Column) -> Column:
     """Between the first ``://`` and the next ``/``, ``?``, ``#`` or the end, with
@@ -30,8 +33,12 @@ def path_of(url: Column) -> Column:
 
 def address(url: Column) -> Column:
     """What aliases of an address have in common when they are written in
-    different ways: host and path, without a last slash."""
-    return F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""))
+    different ways: host, path without a last slash, and query without the
+    parameters that only track visitors.  Empty without a host."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    query = F.regexp_replace(F.regexp_replace(query, TRACKING, ""), "^&+", "")
+    whole = F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    return F.when(host_of(url) != "", whole).otherwise("")
 
 
 def judged_by_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -53,15 +60,19 @@ def judged_by_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def links_of(pages: DataFrame) -> DataFrame:
     """Edges (a, b) from ``pages`` (url, html) to the addresses that they redirect
-    to or call canonical; relative targets stay on the host."""
+    to or call canonical, with the host and path of b; relative targets stay on
+    the host, and on the page if they are only a query.  Pages without an address
+    have none."""
     tags = F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), 1)
     tag = pages.where("html is not null").select("url", F.explode(tags).alias("tag"))
     canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"), F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     redirect = F.when(F.col("tag").rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh\b"), F.regexp_extract("tag", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    found = tag.select("url", F.coalesce(canonical, redirect).alias("target")).where("target <> ''")
+    found = tag.select("url", F.coalesce(canonical, redirect).alias("target")).where("target <> ''").where(address(F.col("url")) != "")
+    found = found.withColumn("target", F.replace("target", F.lit("&amp;"), F.lit("&")))
     whole = F.when(F.col("target").contains("://"), F.col("target")).when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target"))
+    whole = whole.when(F.startswith("target", F.lit("?")), F.concat(F.lit("http://"), host_of(F.col("url")), path_of(F.col("url")), "target"))
     target = F.coalesce(whole, F.concat(F.lit("http://"), host_of(F.col("url")), F.when(~F.startswith("target", F.lit("/")), "/").otherwise(""), "target"))
-    return found.select(address(F.col("url")).alias("a"), address(target).alias("b"))
+    return found.select(address(F.col("url")).alias("a"), address(target).alias("b"), host_of(target).alias("host"), path_of(target).alias("path")).where("b <> ''")
 
 
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,8 +84,13 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     rows = pages.select("page_id", F.col("url"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), address(F.col("url")).alias("address"))
     rows = saved(rows.drop("url").withColumn("id", F.monotonically_increasing_id()), "pages")
     judged = judged_by_rules(rows, rules)
-    group = components(links_of(pages)).select(F.col("node").alias("address"), F.col("component"))
+    links = saved(links_of(pages), "aliases")
+    group = components(links.select("a", "b")).select(F.col("node").alias("address"), F.col("component"))
     placed = saved(judged.join(group, "address", "left").withColumn("component", F.coalesce("component", "address")), "judged")
-    known = placed.where("verdict is not null and address <> ''").groupBy("component").agg(F.min("verdict").alias("carried"))  # allow < block
+    # rules also hold for targets that are not among the pages
+    targets = links.select(F.col("b").alias("address"), "host", "path").distinct().withColumn("id", F.monotonically_increasing_id())
+    targets = judged_by_rules(saved(targets, "targets"), rules).join(group, "address", "left").withColumn("component", F.coalesce("component", "address"))
+    fitting = placed.select("address", "component", "verdict").unionByName(targets.select("address", "component", "verdict"))
+    known = fitting.where("verdict is not null and address <> ''").groupBy("component").agg(F.min("verdict").alias("carried"))  # allow < block
     verdict = F.coalesce("verdict", "carried", F.lit("allow"))
     return placed.join(known, "component", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"))

@@ -147,3 +147,16 @@ def test_addresses(spark):
     # 6 and 7 lead to 2, which other.org also calls canonical beside an allowed page
     assert {rows[i].verdict for i in (6, 7, 8, 9, 10)} == {"allow"}
     assert (rows[11].rule, rows[11].verdict) == (None, "block")
+
+
+def test_addresses_with_queries(spark):
+    """Pages that differ in their query are no aliases, nor are pages without an address."""
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (1, "http://a.org/index.php?id=1", link("http://bad.net/1")), (2, "http://a.org/index.php?id=2", link("http://good.org/2")), (3, "http://good.org/2", None),
+        (4, None, link("http://bad.net/1")), (5, "no address", link("http://good.org/3")), (6, "http://good.org/3", None),
+        (7, "http://a.org/index.php?utm_source=x&id=1", None), (8, "http://a.org/index.php?id=3&x=1", link("?id=1&amp;fbclid=2")),
+    ]
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+    rows = redirects.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {1, 7, 8} and len(rows) == len(pages)
