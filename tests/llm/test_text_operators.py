@@ -131,6 +131,25 @@ def test_licenses(spark):
     assert sorted((r.doc_id, r.line, r.license, r.dice) for r in found) == [(1, 2, "Apache-2.0", 1.0), (2, 1, "MIT", 1.0)]
 
 
+def test_license_passages(spark):
+    """Wrapped, inside a paragraph, twice in a row with a change, and whole conditions."""
+    texts = dict(licenses.NOTICES[::-1])
+    mit = [t for k, t in licenses.NOTICES if k == "MIT"][-1]
+    bsd = [t for k, t in licenses.NOTICES if k == "BSD-3-Clause"][-1].replace("the copyright holder", "Example Inc.")
+    gpl = "This program is free software: " + texts["GPL-3.0-or-later"] + " It comes without any warranty."
+    wrapped = "\n * ".join(" ".join(mit.split()[i : i + 9]) for i in range(0, len(mit.split()), 9))
+    docs = [
+        (1, "a\n\nThis work is\nlicensed under the GNU General\nPublic License,\nversion 3."),
+        (2, "word " * 300 + "Released under the MIT License. " + "word " * 300),
+        (3, "Copyright\n\n * " + wrapped), (4, "x\n" + bsd), (5, gpl), (6, "Released under the MIT License.\n" * 3), (7, "the software and the license of the work " * 50),
+    ]
+    templates = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    found = licenses.scan(spark.createDataFrame(docs, "doc_id long, text string"), templates).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [
+        (1, 3, "GPL-3.0-only"), (2, 1, "MIT"), (3, 3, "MIT"), (4, 2, "BSD-3-Clause"), (5, 1, "GPL-3.0-or-later"), (6, 1, "MIT"), (6, 2, "MIT"), (6, 3, "MIT"),
+    ]
+
+
 def test_addresses(spark):
     link = '<link rel="canonical" href="{}">'.format
     pages = [
