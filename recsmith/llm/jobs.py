@@ -7,7 +7,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recsmith.llm import fingerprints, licenses, neighbours, packing, redirects, secrets, similarity, toxicity, unigram
+from recsmith.llm import (
+    collocations,
+    filter_audit,
+    fingerprints,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    redirects,
+    secrets,
+    similarity,
+    toxicity,
+    unigram,
+)
 from recsmith.sources.tables import read_table
 
 
@@ -93,3 +106,24 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    best = collocations.collocations(read_table(spark, root, "documents").select("text", "lang"))
+    return best.withColumn("rank", F.col("rank").cast("long"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document, and whether it is worth keeping: not too short,
+    not mostly repetition, and good by the rules' votes."""
+    judged = quality.judge(read_table(spark, root, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "good")
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each filter removes at its place in every order, by language."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return filter_audit.audit(docs, read_table(spark, root, "labels").select("doc_id", "quality", "toxic"))
