@@ -56,6 +56,14 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh scratch folder and read it back: later steps
+    neither recompute it nor lose it with an executor."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table, or None when nothing has been written at ``path``."""
     try:
