@@ -39,7 +39,10 @@ def tag_messages(messages: DataFrame, json_topics: tuple[str, ...] = (JSON_TOPIC
     # Strict JSON parse; null for anything that is not valid JSON.
     # The parser stops after the first value; as the first element of an array,
     # followed by a mark, a value with anything behind it is found out.
-    parsed = F.try_parse_json(F.when(is_json, F.concat(F.lit("["), F.col("value"), F.lit(',"end"]'))))
+    # A row generator of one row keeps the optimizer from parsing once per use.
+    parse = F.try_parse_json(F.when(is_json, F.concat(F.lit("["), F.col("value"), F.lit(',"end"]'))))
+    messages = messages.withColumn("_json", F.explode(F.array(parse)))
+    parsed = F.col("_json")
     single = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "string").isNull()
     json_ok = F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT") & single, F.lit(False))
     pos = {"user_id": None, "item_id": 1, "action": 2, "v_date": 3, "v_time": 4}
@@ -66,7 +69,7 @@ def tag_messages(messages: DataFrame, json_topics: tuple[str, ...] = (JSON_TOPIC
     out = messages
     for name in EVENT_FIELDS:
         out = out.withColumn(name, decoded[name])
-    return out.withColumn("rating", stream_rating(F.col("action"))).withColumn("reason", reason)
+    return out.withColumn("rating", stream_rating(F.col("action"))).withColumn("reason", reason).drop("_json")
 
 
 def valid_events(tagged: DataFrame) -> DataFrame:
