@@ -107,11 +107,12 @@ def holdout_error(scored: DataFrame, label: str = "sum_rating") -> DataFrame:
 
 
 def _block_top(k: int):
-    """Per (user block, item block): each user's k best items of the block."""
+    """Per (user block, item block): each user's k best items of the block that
+    the user has not seen."""
 
     def top(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for u_ids, u_vecs, i_ids, i_vecs in zip(pdf["u_ids"], pdf["u_vecs"], pdf["i_ids"], pdf["i_vecs"]):
+        for u_ids, u_vecs, seen, i_ids, i_vecs in zip(pdf["u_ids"], pdf["u_vecs"], pdf["u_seen"], pdf["i_ids"], pdf["i_vecs"]):
             u_ids = np.asarray(u_ids, dtype=object)
             i_ids = np.asarray(i_ids, dtype=object)
             u = np.stack([np.asarray(v, dtype=np.float64) for v in u_vecs])
@@ -119,6 +120,10 @@ def _block_top(k: int):
             order = np.argsort(i_ids, kind="stable")  # ascending id among ties
             i_ids, v = i_ids[order], v[order]
             scores = u @ v.T
+            place = {item: n for n, item in enumerate(i_ids)}
+            for row, items in enumerate(seen):
+                if items is not None and len(items):
+                    scores[row, [place[item] for item in items if item in place]] = -np.inf
             kk = min(k, len(i_ids))
             best = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
             out.append(
@@ -138,10 +143,11 @@ def _block_top(k: int):
 
 
 def top_items_per_user(
-    factors: DataFrame, k: int = 10, block_size: int = 4096, score_type: str = "double"
+    factors: DataFrame, k: int = 10, block_size: int = 4096, score_type: str = "double", seen: DataFrame | None = None
 ) -> DataFrame:
     """``user_id, rank, item_id, score``: each user's k best items by dot
-    product, ties by item_id ascending; rated items are not excluded.
+    product, ties by item_id ascending, without the pairs in ``seen``
+    (``user_id, item_id``).
 
     Exact top-k needs every (user, item) score, so users and items are cut
     into blocks of at most about ``block_size`` vectors; each (user block,
@@ -150,6 +156,10 @@ def top_items_per_user(
     pair row is ever materialised and no block grows with the data.
     """
     users, items = split_factors(factors)
+    if seen is None:
+        users = users.withColumn("seen", F.lit(None).cast("array<string>"))
+    else:
+        users = users.join(seen.groupBy("user_id").agg(F.collect_set("item_id").alias("seen")), "user_id", "left")
     n_users, n_items = factors.groupBy().agg(
         F.count(F.when(F.col("kind") == "user", 1)), F.count(F.when(F.col("kind") == "item", 1))
     ).first()
@@ -157,8 +167,8 @@ def top_items_per_user(
     ib = max(1, -(-n_items // block_size))
     u_blocks = (
         users.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(ub)).alias("ub"))
-        .agg(F.collect_list(F.struct("user_id", "uf")).alias("b"))
-        .select("ub", F.col("b.user_id").alias("u_ids"), F.col("b.uf").alias("u_vecs"))
+        .agg(F.collect_list(F.struct("user_id", "uf", "seen")).alias("b"))
+        .select("ub", F.col("b.user_id").alias("u_ids"), F.col("b.uf").alias("u_vecs"), F.col("b.seen").alias("u_seen"))
     )
     i_blocks = (
         items.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(ib)).alias("ib"))
@@ -177,7 +187,7 @@ def top_items_per_user(
     block_top = _block_top(k)
     partial = tasks.repartition(ub * ib).mapInPandas(
         lambda it: (block_top(pdf) for pdf in it), schema
-    )
+    ).where(F.col("score") > float("-inf"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
     return (
         partial.withColumn("rank", F.row_number().over(w))
