@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recsmith.operators import catalogue
 from recsmith.sources.tables import read_products
+from recsmith.workdir import scratch_path
 
 
 def clean_catalogue(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
@@ -17,6 +18,22 @@ def clean_catalogue(spark: SparkSession, root: str, report_path: str | None = No
     return catalogue.clean_catalogue(products)
 
 
+def catalogue_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the catalogue into ``<out>/products`` and say in ``<out>/report`` how many
+    products remain, how many rows have no id and how many listings are repeated.
+    ``out``: a fresh folder under the shared checkpoint folder if not given."""
+    out = out or scratch_path(spark, "catalogue")
+    clean_catalogue(spark, root, f"{out}/report").write.parquet(f"{out}/products")
+    return spark.read.parquet(f"{out}/report")
+
+
+CATALOGUE_REPORT_SQL = """
+SELECT COUNT(*) AS n_rows, COUNT(*) - COUNT(item_id) AS n_no_id, COUNT(DISTINCT item_id) AS n_products,
+       COUNT(item_id) - COUNT(DISTINCT item_id) AS n_repeated
+FROM products
+"""
+
+
 CLEAN_CATALOGUE_SQL = """
 SELECT DISTINCT item_id, title, category, brand_id, seller_id
 FROM products WHERE item_id IS NOT NULL
