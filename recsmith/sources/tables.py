@@ -51,19 +51,25 @@ def read_reviews(spark: SparkSession, root: str, name: str = "reviews") -> DataF
 def read_delimited(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = FIELD_SEP
 ) -> DataFrame:
-    """Headerless delimited text with a fixed schema.
+    """Headerless delimited text with a fixed schema of strings; an empty field is
+    null, and empty lines are left out.
 
-    Fields of comma files (``sep=","``) may be quoted.  With any other separator
-    quoting is off, so that a field opening with an unmatched double quote
-    cannot swallow the next field.
+    Fields of comma files (``sep=","``) may be quoted, with a backslash before an
+    inner quote or backslash; ``""`` is the empty string.  With any other separator a
+    double quote is an ordinary character.
     """
-    quote, escape = ('"', "\\") if sep == "," else ("\u0000", "\u0000")
+    if sep != ",":
+        # not the CSV reader, which takes a line of separators for an empty one
+        fields = F.split("value", f"\\Q{sep}\\E", -1)
+        columns = (F.nullif(F.get(fields, F.lit(i)), F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(schema))
+        return spark.read.text(path).where("value <> ''").select(*columns)
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", "false")
-        .option("quote", quote)
-        .option("escape", escape)
+        .option("quote", '"')
+        .option("escape", "\\")
+        .option("nullValue", "\uffff")  # no character, so "" is not taken for null
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
