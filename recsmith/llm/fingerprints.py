@@ -101,17 +101,26 @@ def fingerprint_edits(docs: DataFrame, settings: FingerprintSettings = Fingerpri
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("after", F.lit("")), F.lit(1), half))
     rows = rows.withColumns({"at": F.row_number().over(order), "after": F.lead("text").over(order)}).withColumn("edited", edited)
 
+    # Facts about a document go along with its words, as whole numbers, which are
+    # aggregated fastest; a null word keeps a document that has no others.
+    digest = F.sha2(F.col("edited").cast("binary"), 256)
+    facts = {"doc_id": F.col("doc_id"), "guest": F.col("guest").cast("int"), "n_chars": n.cast("long")}
+    facts |= {f"digest{i}": F.conv(F.substring(digest, 16 * i + 1, 16), 16, -10).cast("long") for i in range(4)}
     versions = F.explode(F.array(F.struct(F.lit(False).alias("edit"), F.col("text")), F.struct(F.lit(True).alias("edit"), F.col("edited").alias("text"))))
-    words = rows.select("block", "at", versions.alias("v")).select("block", "at", "v.edit", F.explode(word_hashes(F.col("v.text"))).alias("word"))
-    counted = words.groupBy("block", "at", "edit", "word").agg(F.count("*").alias("count"))
-    drawn = counted.groupBy("block", "at", "edit").agg(*(c.alias(f"d{k}") for k, c in enumerate(smallest_draws(F.col("word"), F.col("count"), s.places))))
-    drawn = drawn.select("block", "at", "edit", F.array(*(f"d{k}" for k in range(s.places))).alias("draws"))
-    drawn = drawn.groupBy("block", "at").agg(*(F.first(F.when(F.col("edit") == edit, F.col("draws")), True).alias(f"draws_{edit}") for edit in (False, True)))
-    texts = rows.select("block", "at", "guest", "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    texts = texts.join(drawn, ["block", "at"], "left")
+    words = rows.select("block", "at", *(c.alias(name) for name, c in facts.items()), versions.alias("v"))
+    words = words.select("block", "at", *facts, "v.edit", F.explode(F.concat(F.array(F.lit(None).cast("long")), word_hashes(F.col("v.text")))).alias("word"))
+    kept = [F.max(name).alias(name) for name in facts]
+    counted = words.groupBy("block", "at", "edit", "word").agg(F.count("word").alias("count"), *kept)
+    weight = F.when(F.col("count") > 0, F.col("count"))
+    drawn = counted.groupBy("block", "at", "edit").agg(*kept, *(c.alias(f"d{k}") for k, c in enumerate(smallest_draws(F.col("word"), weight, s.places))))
+    draws = F.when(F.col("d0").isNotNull(), F.array(*(f"d{k}" for k in range(s.places)))).alias("draws")
+    drawn = drawn.select("block", "at", "edit", *facts, draws)
+    drawn = drawn.groupBy("block", "at").agg(*kept, *(F.first(F.when(F.col("edit") == edit, F.col("draws")), True).alias(f"draws_{edit}") for edit in (False, True)))
+    edited_sha256 = F.concat(*(F.lower(F.lpad(F.hex(f"digest{i}"), 16, "0")) for i in range(4)))
+    texts = drawn.withColumn("edited_sha256", edited_sha256)
     following = F.lead("draws_False").over(Window.partitionBy("block").orderBy("at"))
     own = F.col("draws_False")
-    return texts.withColumn("following", following).where("not guest").select(
+    return texts.withColumn("following", following).where("guest = 0").select(
         "doc_id", "n_chars", "edited_sha256",
         hexadecimal(own).alias("fingerprint"), hexadecimal(F.col("draws_True")).alias("edited_fingerprint"),
         likeness(own, F.col("draws_True")).alias("near_edited"), likeness(own, F.col("following")).alias("near_next"),
