@@ -66,9 +66,9 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = docs.withColumn("ids", unigram.encoded(F.col("text")))
-    return ids.select("doc_id", F.size("ids").alias("n_ids"), "ids", (unigram.decoded(F.col("ids")) == F.col("text")).alias("exact"))
+    docs = read_table(spark, root, "documents")
+    both = docs.select("doc_id", unigram.round_trip(F.col("text")).alias("pieces"))
+    return both.select("doc_id", F.size("pieces.ids").alias("n_ids"), "pieces.ids", "pieces.exact")
 
 
 def count_pieces(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from recsmith.llm.vocabulary import folder_of
 
 SPACE = "▁"  # how pieces write a space
+_LITERAL = "\ud800"  # stands for that character itself; no text holds a lone surrogate
 
 
 @dataclass(frozen=True)
@@ -130,6 +131,10 @@ def _meeting(at: int, back: list[tuple[int, int]]) -> int:
     return ends.pop()
 
 
+def _bytes(char: str) -> bytes:
+    return (SPACE if char == _LITERAL else char).encode("utf-8")
+
+
 def _ids(chars: str, end: int, v: Vocabulary, back: list[tuple[int, int]]) -> list[int]:
     ids = []
     while end:
@@ -137,16 +142,16 @@ def _ids(chars: str, end: int, v: Vocabulary, back: list[tuple[int, int]]) -> li
         if piece >= 0:
             ids.append(piece)
         else:
-            ids += [v.spelled[b] for b in reversed(chars[end].encode("utf-8"))]
+            ids += [v.spelled[b] for b in reversed(_bytes(chars[end]))]
     return ids[::-1]
 
 
 def _words(text: str, v: Vocabulary) -> list[str]:
     """A text with its leading space, split where no piece can cross."""
-    whole = SPACE + text.replace(" ", SPACE)
+    text = text.replace(SPACE, _LITERAL)
     if not v.breaks:
-        return [whole]
-    words = text.replace(SPACE, " ").split(" ")
+        return [SPACE + text.replace(" ", SPACE)]
+    words = text.split(" ")
     if "" not in words:
         return [SPACE + w for w in words]
     out, spaces = [], ""
@@ -158,6 +163,13 @@ def _words(text: str, v: Vocabulary) -> list[str]:
     return [*out, spaces] if spaces else out
 
 
+_LONG = 64  # words beyond this are streamed and not remembered
+
+
+def _parts(word: str) -> Iterator[str]:
+    return (word[i : i + 65536] for i in range(0, len(word), 65536))
+
+
 class WordPieces(dict):
     """Ids of recent words, at most two generations of ``limit``, as the bytes of
     32-bit integers.  All ways through a text meet where a word ends."""
@@ -168,9 +180,8 @@ class WordPieces(dict):
 
     def __missing__(self, word: str) -> bytes:
         v = self.vocabulary
-        if len(word) > 64:
-            parts = (word[i : i + 65536] for i in range(0, len(word), 65536))
-            return b"".join(array("i", x).tobytes() for x in stream(parts, v))
+        if len(word) > _LONG:
+            return b"".join(array("i", x).tobytes() for x in stream(_parts(word), v))
         if len(self) >= self.limit:
             self.old = dict(self)
             self.clear()
@@ -191,7 +202,7 @@ class WordPieces(dict):
 
 
 def decode(ids: list[int], v: Vocabulary) -> str:
-    """The text of ids; a U+2581 in the original comes back as a space."""
+    """The text of ids."""
     return b"".join(map(v.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
@@ -199,7 +210,8 @@ class PieceCounts:
     """Number of pieces of words, over a trie of at most ``limit`` beginnings.
 
     Each beginning keeps the best score and piece count up to its end; for a
-    word's last character that is the count of the word."""
+    word's last character that is the count of the word.  Very long words, as in
+    text without spaces, share no beginnings and are streamed."""
 
     def __init__(self, v: Vocabulary, limit: int = 400_000):
         self.vocabulary, self.limit = v, limit
@@ -219,17 +231,19 @@ class PieceCounts:
         known = self.done.get(word)
         if known is not None:
             return known
+        if len(word) > _LONG:
+            return sum(map(len, stream(_parts(word), self.vocabulary)))
         if len(self.best) >= self.limit:
             self._empty()
         v, node, way = self.vocabulary, 0, [0]
-        if 2 < len(word) <= 64 and word[-2:] not in v.pairs:
+        if len(word) > 2 and word[-2:] not in v.pairs:
             count = self.done[word] = self.of_word(word[:-1]) + self.of_word(word[-1])
             return count
         for at, char in enumerate(word, 1):
             after = self.next.get((node, char))
             if after is None:
                 best, count, tail = -math.inf, 0, ""
-                for before, last in zip(reversed(way), reversed(word[:at])):
+                for before, last in zip(reversed(way), reversed(word[max(0, at - v.longest) : at])):
                     tail += last
                     ending = self.endings.get(tail, 0)
                     if ending == 0:
@@ -237,14 +251,13 @@ class PieceCounts:
                     if ending is not None and self.best[before] + ending >= best:
                         best, count = self.best[before] + ending, self.count[before] + 1
                 if not v.pieces.get(char) and self.best[node] + v.unknown > best:
-                    best, count = self.best[node] + v.unknown, self.count[node] + len(char.encode("utf-8"))
+                    best, count = self.best[node] + v.unknown, self.count[node] + len(_bytes(char))
                 after = self.next[node, char] = len(self.best)
                 self.best.append(best)
                 self.count.append(count)
             node = after
             way.append(node)
-        if len(word) <= 64:
-            self.done[word] = self.count[node]
+        self.done[word] = self.count[node]
         return self.count[node]
 
     def of(self, text: str) -> int:
@@ -263,6 +276,21 @@ def encoded(text: Column, folder: str | None = None) -> Column:
     return ids(text)
 
 
+def round_trip(text: Column, folder: str | None = None) -> Column:
+    """Piece ids of a text column, and whether they decode to the same text."""
+
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def both(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        v = load(folder)
+        words = WordPieces(v)
+        for texts in parts:
+            ids = [words.of(t or "") for t in texts]
+            exact = [decode(x.tolist(), v) == (t or "") for x, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+
+    return both(text)
+
+
 def decoded(ids: Column, folder: str | None = None) -> Column:
     """Texts of a column of piece ids; null has the empty text."""
 

@@ -179,3 +179,18 @@ def test_addresses_with_queries(spark):
     rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
     rows = redirects.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
     assert {r.page_id for r in rows if r.verdict == "block"} == {1, 7, 8} and len(rows) == len(pages)
+
+
+def test_the_sign_for_a_space_survives(spark):
+    texts = ["a▁b ▁ c▁", "▁", "", None, "plain text"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = rows.select("text", unigram.round_trip(F.col("text")).alias("p"), unigram.piece_count(F.col("text")).alias("n")).collect()
+    assert all(r.p.exact and len(r.p.ids) == r.n for r in got)
+
+
+def test_unspaced_text_is_counted_as_encoded():
+    v = unigram.load()
+    text = "中文字符abcthe" * 3000
+    words = unigram.WordPieces(v)
+    assert unigram.PieceCounts(v).of(text) == len(words.of(text))
+    assert not words  # long words are not remembered
