@@ -31,7 +31,7 @@ from recsmith.llm.tables import saved
 #: Capitals in lower case, tabs as spaces, and the ends of pieces as a byte that UTF-8 never uses.
 _END = b"\xff"
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _END * 10)
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _STRIPES = pa.schema([("lang", pa.string()), ("prefix", pa.binary()), ("slot", pa.int32()), ("next", pa.list_(pa.binary())), ("n", pa.list_(pa.int64()))])
 _SALTS = 16
 
@@ -51,7 +51,7 @@ class CollocationSettings:
     least: int = 30
     subsumes: int = 80
     top: int = 2000
-    chunk: int = 16 << 20
+    chunk: int = 12 << 20
     bits: int = 1 << 30
     heavy: int = 1000
     slots: int = 64
@@ -134,9 +134,9 @@ def _stripes(lang: str, heads: np.ndarray, words: np.ndarray, names: pa.Array, s
         ], schema=_STRIPES)
 
 
-def _count(docs: DataFrame, s: CollocationSettings, lengths: list[int], survivors: Survivors | None, heavy_words: dict[str, list[bytes]]) -> DataFrame:
-    """(lang, prefix, next, n) of all phrases of these lengths whose parts may be
-    frequent, from one pass over the texts."""
+def _count(docs: DataFrame, s: CollocationSettings, length: int, survivors: Survivors | None, heavy_words: dict[str, list[bytes]]) -> DataFrame:
+    """(lang, prefix, next, n) of all phrases of ``length`` words whose parts, one
+    word shorter, are among the ``survivors``; from one pass over the texts."""
     shared = docs.sparkSession.sparkContext.broadcast((survivors, heavy_words))
 
     def of_chunk(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
@@ -149,18 +149,14 @@ def _count(docs: DataFrame, s: CollocationSettings, lengths: list[int], survivor
             ids = ids[ids > 0]
             yield from _stripes(lang, np.empty((len(ids), 0), "i8"), ids, names, s, heavy, hashes)
             return
-        # ends[i]: hash of the phrase of ``known`` words that begins at i; the rest is prolonged from it
-        known = lengths[0] - 1
         whole, phrase = ids > 0, _join(np.broadcast_to(_language(lang), hashes.shape), hashes)[ids]
-        for k in range(1, known):
+        for k in range(1, length - 1):
             phrase = _join(phrase[: len(ids) - k], hashes[ids[k:]])
             whole = whole[: len(ids) - k] & (ids[k:] > 0)
         alive = whole & survivors.hold(phrase)
-        for n in lengths:
-            alive = alive[:-1] & alive[1:]  # both phrases one word shorter may be frequent
-            at = np.flatnonzero(alive)
-            heads = np.stack([ids[at + k] for k in range(n - 1)], axis=1)
-            yield from _stripes(lang, heads, ids[at + n - 1], names, s, heavy, hashes)
+        at = np.flatnonzero(alive[:-1] & alive[1:])
+        heads = np.stack([ids[at + k] for k in range(length - 1)], axis=1)
+        yield from _stripes(lang, heads, ids[at + length - 1], names, s, heavy, hashes)
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[str]] = defaultdict(list)
@@ -223,7 +219,7 @@ def frequent_phrases(docs: DataFrame, settings: CollocationSettings = Collocatio
     and the number of words of each language (lang, total)."""
     s = settings
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).where("text <> ''")
-    single = saved(_count(docs, s, [1], None, {}), "words")
+    single = saved(_count(docs, s, 1, None, {}), "words")
     total = single.groupBy("lang").agg(F.sum("n").alias("total"))
 
     def frequent(counted: DataFrame) -> DataFrame:
@@ -237,15 +233,11 @@ def frequent_phrases(docs: DataFrame, settings: CollocationSettings = Collocatio
     heavy: dict[str, list[bytes]] = defaultdict(list)
     for row in common:
         heavy[row.lang].append(row.phrase.encode())
-    found = [words]
-    if s.longest > 1:
-        found.append(frequent(saved(_count(docs, s, [2], _bitmap(words, s.bits), dict(heavy)).where(F.col("n") >= s.least), "pairs")))
-    if s.longest > 2:
-        longer = _count(docs, s, list(range(3, s.longest + 1)), _bitmap(found[1], s.bits), dict(heavy))
-        found.append(frequent(saved(longer.where(F.col("n") >= s.least), "phrases")))
-    everything = found[0]
-    for more in found[1:]:
-        everything = everything.unionByName(more)
+    everything = last = words
+    for length in range(2, s.longest + 1):
+        longer = _count(docs, s, length, _bitmap(last, s.bits), dict(heavy))
+        last = frequent(saved(longer.where(F.col("n") >= s.least), "phrases"))
+        everything = everything.unionByName(last)
     return everything, total
 
 
