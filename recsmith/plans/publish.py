@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recsmith.plans.logfiles import SCAN_LOG_LINES_SQL
 from recsmith.sources import log_lines, topics
 from recsmith.sources.tables import read_log, read_table
-from recsmith.workdir import read_parquet_if_exists
+from recsmith.workdir import read_parquet_if_exists, scratch_path
 
 
 def publish_log(
@@ -20,13 +20,21 @@ def publish_log(
 ) -> DataFrame:
     """One unkeyed JSON message per log row; a row logged twice is sent twice.
 
-    Returns the messages; when a broker (or a topic folder) is given they are
-    also written to ``topic``.
+    Writes to ``topic`` of the broker, or of a folder that stands for one (a fresh
+    one if none is given), and returns the messages.
     """
     messages = topics.encode_json(read_log(spark, root))
-    if bootstrap_servers or topic_path:
-        topics.write_topic(messages, topic, bootstrap_servers, topic_path)
-    return messages
+    return _published(spark, messages, topic, bootstrap_servers, topic_path)
+
+
+def _published(spark: SparkSession, messages: DataFrame, topic: str, servers: str | None, path: str | None) -> DataFrame:
+    """Send messages; from a folder they are read back."""
+    if servers:
+        topics.write_topic(messages, topic, servers, options=topics.RELIABLE_PRODUCER)
+        return messages
+    path = path or scratch_path(spark, "topic")
+    topics.write_topic(messages, topic, path=path)
+    return topics.read_topic(spark, topic, path=path)
 
 
 PUBLISH_LOG_SQL = """
@@ -51,11 +59,7 @@ def publish_keyed(
     """Every log row as a message keyed by user with a U+0001-delimited body,
     sent with all-replica acknowledgement and idempotent retries."""
     messages = topics.encode_delimited(read_log(spark, root))
-    if bootstrap_servers or topic_path:
-        topics.write_topic(
-            messages, topic, bootstrap_servers, topic_path, topics.RELIABLE_PRODUCER
-        )
-    return messages
+    return _published(spark, messages, topic, bootstrap_servers, topic_path)
 
 
 _DELIMITED_VALUE_SQL = (
@@ -101,8 +105,11 @@ def publish_daily_files(
 
 
 def publish_daily_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """The messages that publishing every daily log file would send."""
-    return publish_daily_files(spark, read_table(spark, root, "log_lines"))
+    """Publish every daily log file to a fresh folder that stands for the topic, with
+    the ledger of sent files and the rejected lines beside it."""
+    out = scratch_path(spark, "daily-files")
+    lines = read_table(spark, root, "log_lines")
+    return publish_daily_files(spark, lines, f"{out}/ledger", f"{out}/quarantine", topic_path=f"{out}/topic")
 
 
 PUBLISH_DAILY_FILES_SQL = (
