@@ -58,10 +58,12 @@ def _left_over(start: int, end: int, base: list[tuple[int, int]]) -> Iterator[tu
 
 
 def _random(text: str, start: int, end: int, encoding, per_token: float) -> list[tuple[int, int]]:
-    """The run itself if it is random, or else the random stretches in it.
+    """The random stretches of a run.
 
     A stretch is made of neighbouring parts between separators that are random
-    each; parts too short to tell neither begin nor break one."""
+    each; parts too short to tell neither begin nor break one.  Separators are left
+    out of the ratio: each is a token of its own, so dates, paths and version
+    numbers would look random."""
 
     def fine(run: str) -> bool:
         return not _KNOWN.fullmatch(run) and len(run) <= per_token * len(encoding.encode_ordinary(run))
@@ -69,8 +71,6 @@ def _random(text: str, start: int, end: int, encoding, per_token: float) -> list
     run = text[start:end]
     if _KNOWN.fullmatch(run):
         return []
-    if re.search(r"[0-9]", run) and re.search(r"[A-Za-z]", run) and fine(run):
-        return [(start, end)]
     stretches, joined = [], False
     for m in _PART.finditer(run):
         if not fine(m[0]):
@@ -80,7 +80,10 @@ def _random(text: str, start: int, end: int, encoding, per_token: float) -> list
         else:
             stretches.append([*m.span()])
             joined = True
-    return [(start + s, start + e) for s, e in stretches if e - s >= _LEAST and fine(run[s:e])]
+    first, last = re.search(r"[A-Za-z0-9]|$", run).start(), len(run.rstrip("+/_=-"))
+    found = [(s, e) for s, e in stretches if e - s >= _LEAST and fine(re.sub(r"[^A-Za-z0-9]+", "", run[s:e]))]
+    # separators at the ends of the run, such as padding, belong to the stretch beside them
+    return [(start if s == first else start + s, end if e == last else start + e) for s, e in found]
 
 
 def find(text: str, encoding, per_token: float) -> list[tuple[int, int, str]]:

@@ -194,3 +194,13 @@ def test_unspaced_text_is_counted_as_encoded():
     words = unigram.WordPieces(v)
     assert unigram.PieceCounts(v).of(text) == len(words.of(text))
     assert not words  # long words are not remembered
+
+
+def test_dates_paths_and_versions_are_no_secrets():
+    encoding = vocabulary.byte_pairs()
+    ordinary = ["backup_2024-01-01T00-00-00Z", "/de/2024/05/01/a-b-c-d-1-2-3", "v1-2-3-rc4-linux-x86_64", "IMG_20240501_103022_HDR"]
+    assert [secrets.find(text, encoding, 1.9) for text in ordinary] == [[]] * 4
+    # keys made up for this test
+    for key in ("q7Zx9LpV2mKc8RtW4nBd6YhJ", "hT5+vR8qK2/mX9zL4wPc7NbY6dFg3sJ", "Zk3wQ8vX1rT6_yB9mN4cL7pD2-hF5jG0s"):
+        found = secrets.find(f"see {key} there", encoding, 1.9)
+        assert [(kind, end - start >= 20) for start, end, kind in found] == [("random", True)]
