@@ -66,9 +66,8 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    docs = read_table(spark, root, "documents")
-    both = docs.select("doc_id", unigram.round_trip(F.col("text")).alias("pieces"))
-    return both.select("doc_id", F.size("pieces.ids").alias("n_ids"), "pieces.ids", "pieces.exact")
+    pieces = unigram.encoded(read_table(spark, root, "documents"))
+    return pieces.select("doc_id", F.size("ids").alias("n_ids"), "ids", "exact")
 
 
 def count_pieces(spark: SparkSession, root: str) -> DataFrame:

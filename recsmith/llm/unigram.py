@@ -21,8 +21,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recsmith.llm.vocabulary import folder_of
 
@@ -33,12 +35,14 @@ _LITERAL = "\ud800"  # stands for that character itself; no text holds a lone su
 @dataclass(frozen=True)
 class Vocabulary:
     """``pieces``: (score, id) of each piece, and None for what only begins one.
+    ``trie``: the same by character, as (what may follow, score or None, id).
     ``texts``: what each id stands for.  ``spelled``: ids of the 256 bytes, which
     spell characters that are no piece at a score of ``unknown``.  ``pairs``:
     characters that are neighbours in some piece; all ways through a text meet
     between any others.  ``breaks``: so they do before each first space."""
 
     pieces: dict[str, tuple[float, int] | None]
+    trie: dict[str, tuple[dict, float | None, int]]
     texts: list[bytes]
     spelled: list[int]
     unknown: float
@@ -75,7 +79,15 @@ def load(folder: str | None = None, name: str = "piece_bpe_32k.model") -> Vocabu
     found = {p: x for p, x in pieces.items() if x}
     pairs = {p[i : i + 2] for p in found for i in range(len(p) - 1)}
     breaks = not any(p[1] == SPACE != p[0] for p in pairs)
-    return Vocabulary(pieces, texts, spelled, min(x[0] for x in found.values()) - 10 * 2.0**20, max(map(len, found)), pairs, breaks)
+    return Vocabulary(pieces, _trie(pieces), texts, spelled, min(x[0] for x in found.values()) - 10 * 2.0**20, max(map(len, found)), pairs, breaks)
+
+
+def _trie(pieces: dict[str, tuple[float, int] | None]) -> dict[str, tuple[dict, float | None, int]]:
+    after: dict[str, dict] = {"": {}}
+    for piece in sorted(pieces):  # beginnings come first
+        after[piece] = {}
+        after[piece[:-1]][piece[-1]] = (after[piece], *(pieces[piece] or (None, 0)))
+    return after[""]
 
 
 def stream(text: Iterator[str], v: Vocabulary) -> Iterator[list[int]]:
@@ -103,19 +115,19 @@ def _forward(chars: str, start: int, stop: int, v: Vocabulary, score: list[float
     reach = min(stop + v.longest, len(chars)) + 1 - len(score)
     score += [-math.inf] * reach
     back += [(-1, 0)] * reach
-    get, longest, whole = v.pieces.get, v.longest, len(chars)
     for at in range(start, stop):
-        here, spell = score[at], True
-        for end in range(at + 1, (at + longest if at + longest < whole else whole) + 1):
-            piece = get(chars[at:end], 0)
-            if piece:
+        here, end, spell, after = score[at], at, True, v.trie
+        for char in chars[at : at + v.longest]:
+            found = after.get(char)
+            if found is None:
+                break
+            after, value, piece = found
+            end += 1
+            if value is not None:
                 if end == at + 1:
                     spell = False
-                total = here + piece[0]
-                if total > score[end]:
-                    score[end], back[end] = total, (at, piece[1])
-            elif piece == 0:
-                break
+                if here + value > score[end]:
+                    score[end], back[end] = here + value, (at, piece)
         if spell and here + v.unknown > score[at + 1]:
             score[at + 1], back[at + 1] = here + v.unknown, (at, -1)
 
@@ -171,28 +183,27 @@ def _parts(word: str) -> Iterator[str]:
 
 
 class WordPieces(dict):
-    """Ids of recent words, at most two generations of ``limit``, as the bytes of
-    32-bit integers.  All ways through a text meet where a word ends."""
+    """Ids of up to ``limit`` words, as the bytes of 32-bit integers.  All ways
+    through a text meet where a word ends."""
 
-    def __init__(self, v: Vocabulary, limit: int = 150_000):
+    def __init__(self, v: Vocabulary, limit: int = 400_000):
         super().__init__()
-        self.vocabulary, self.limit, self.old = v, limit, {}
+        self.vocabulary, self.limit = v, limit
 
     def __missing__(self, word: str) -> bytes:
         v = self.vocabulary
         if len(word) > _LONG:
             return b"".join(array("i", x).tobytes() for x in stream(_parts(word), v))
+        # no piece crosses these places, such as the one before a full stop
+        cuts = [] if word[1:].isalpha() else [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in v.pairs]
+        if cuts:
+            ids = b"".join([self[word[i:j]] for i, j in zip([0, *cuts], [*cuts, len(word)])])
+        else:
+            score, back = [0.0], [(0, 0)]
+            _forward(word, 0, len(word), v, score, back)
+            ids = array("i", _ids(word, len(word), v, back)).tobytes()
         if len(self) >= self.limit:
-            self.old = dict(self)
             self.clear()
-        ids = self.old.get(word)
-        if ids is None:
-            if len(word) > 2 and word[-2:] not in v.pairs:  # such as a full stop
-                ids = self[word[:-1]] + self[word[-1]]
-            else:
-                score, back = [0.0], [(0, 0)]
-                _forward(word, 0, len(word), v, score, back)
-                ids = array("i", _ids(word, len(word), v, back)).tobytes()
         self[word] = ids
         return ids
 
@@ -201,6 +212,12 @@ class WordPieces(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, _words(text, self.vocabulary))), "i4") if text else np.empty(0, "i4")
 
 
+@lru_cache(1)
+def _word_pieces(folder: str | None) -> WordPieces:
+    """The words that this worker remembers from one task to the next."""
+    return WordPieces(load(folder))
+
+
 def decode(ids: list[int], v: Vocabulary) -> str:
     """The text of ids."""
     return b"".join(map(v.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -264,31 +281,31 @@ class PieceCounts:
         return sum(map(self.of_word, _words(text, self.vocabulary))) if text else 0
 
 
-def encoded(text: Column, folder: str | None = None) -> Column:
-    """Piece ids of a text column; a null or empty text has none."""
-
-    @F.pandas_udf("array<int>")
-    def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordPieces(load(folder))
-        for texts in parts:
-            yield pd.Series([words.of(t or "") for t in texts], dtype=object)
-
-    return ids(text)
-
-
-def round_trip(text: Column, folder: str | None = None) -> Column:
-    """Piece ids of a text column, and whether they decode to the same text."""
-
-    @F.pandas_udf("ids array<int>, exact boolean")
-    def both(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        v = load(folder)
-        words = WordPieces(v)
-        for texts in parts:
-            ids = [words.of(t or "") for t in texts]
-            exact = [decode(x.tolist(), v) == (t or "") for x, t in zip(ids, texts)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
-
-    return both(text)
+def encoded(docs: DataFrame, folder: str | None = None, most: int = 1 << 20) -> DataFrame:
+    """(doc_id, ids, exact) of every row of ``docs`` (doc_id, text): its piece ids,
+    and whether they decode to the same text.  A null or empty text has no ids;
+    rows that repeat an id are encoded each.
+
+    Rows are handed on as soon as they have ``most`` ids together, so that neither
+    side holds more than these and one text."""
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    shape = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType(), False)), T.StructField("exact", T.BooleanType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v, words = load(folder), _word_pieces(folder)
+        for batch in batches:
+            first, ends, ids, exact = 0, [0], [], []
+            for row, text in enumerate(batch.column("text"), 1):
+                text = text.as_py() or ""
+                ids.append(words.of(text))
+                ends.append(ends[-1] + len(ids[-1]))
+                exact.append(decode(ids[-1].tolist(), v) == text)
+                if ends[-1] >= most or row == len(batch):
+                    lists = pa.ListArray.from_arrays(pa.array(ends, "int32"), pa.array(np.concatenate(ids)))
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, row - first), lists, pa.array(exact)], ["doc_id", "ids", "exact"])
+                    first, ends, ids, exact = row, [0], [], []
+
+    return docs.mapInArrow(encode, shape)
 
 
 def decoded(ids: Column, folder: str | None = None) -> Column:

@@ -184,8 +184,13 @@ def test_addresses_with_queries(spark):
 def test_the_sign_for_a_space_survives(spark):
     texts = ["a▁b ▁ c▁", "▁", "", None, "plain text"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = rows.select("text", unigram.round_trip(F.col("text")).alias("p"), unigram.piece_count(F.col("text")).alias("n")).collect()
-    assert all(r.p.exact and len(r.p.ids) == r.n for r in got)
+    counts = {r.doc_id: r.n for r in rows.select("doc_id", unigram.piece_count(F.col("text")).alias("n")).collect()}
+    for most in (1, 1 << 20):
+        got = unigram.encoded(rows, most=most)
+        assert {r.doc_id: len(r.ids) for r in got.collect()} == counts and got.where("exact").count() == len(texts)
+        back = got.select("doc_id", unigram.decoded(F.col("ids")).alias("text")).collect()
+        assert {r.doc_id: r.text for r in back} == {i: t or "" for i, t in enumerate(texts)}
+    assert unigram.encoded(rows.limit(0)).count() == 0
 
 
 def test_unspaced_text_is_counted_as_encoded():
