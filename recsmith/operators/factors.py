@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recsmith.operators.ids import encode
+from recsmith.workdir import stored
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -142,6 +142,55 @@ def _block_top(k: int):
     return top
 
 
+def _length_bands(items: DataFrame, block_size: int) -> tuple[DataFrame, list[tuple[int, float]]]:
+    """Items with ``band``, 0 for the longest vectors, and each band's (number of
+    items, longest vector).  A band holds about twice as many as the one before,
+    so there are few; equally long vectors share one."""
+    items = items.withColumn("length", F.sqrt(dot(F.col("vf"), F.col("vf"))))
+    n = items.count()
+    shares, held = [], block_size
+    while held < n:
+        shares.append(1 - held / n)
+        held = 2 * held + block_size
+    bounds = items.agg(F.percentile_approx("length", shares, 1_000_000)).first()[0] if shares else []
+    items = items.withColumn("band", F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda b: F.col("length") < b)))
+    found = {r["band"]: (r["n"], r["longest"]) for r in items.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest")).collect()}
+    return items, [found.get(band, (0, 0.0)) for band in range(len(shares) + 1)]
+
+
+def _best_in_bands(users: DataFrame, items: DataFrame, sizes: list[int], first: int, k: int, block_size: int) -> DataFrame:
+    """``user_id, item_id, score``: each user's k best items of every block in the
+    bands from ``first`` to the user's ``last``."""
+    counts = {r["last"]: r["count"] for r in users.groupBy("last").count().collect()}  # one row a band
+    u_slices = [max(1, -(-counts.get(band, 0) // block_size)) for band in range(len(sizes))]
+    i_slices = [-(-n // block_size) for n in sizes]
+    tasks = sum(u_slices[last] * sum(i_slices[first : last + 1]) for last in counts)
+
+    def slice_of(column: str, slices: list[int], band: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.greatest(F.get(F.lit(slices), F.col(band)), F.lit(1))).cast("int")
+
+    u_blocks = users.groupBy("last", slice_of("user_id", u_slices, "last").alias("part")).agg(F.collect_list(F.struct("user_id", "uf", "seen")).alias("u"))
+    u_blocks = u_blocks.select("u", F.explode(F.sequence(F.lit(first), F.col("last"))).alias("band")).where(F.get(F.lit(i_slices), F.col("band")) > 0)
+    u_blocks = u_blocks.select("u", "band", F.explode(F.sequence(F.lit(0), F.get(F.lit(i_slices), F.col("band")) - 1)).alias("slice"))
+    i_blocks = items.groupBy("band", slice_of("item_id", i_slices, "band").alias("slice")).agg(F.collect_list(F.struct("item_id", "vf")).alias("i"))
+    pairs = u_blocks.join(i_blocks, ["band", "slice"]).select(
+        F.col("u.user_id").alias("u_ids"), F.col("u.uf").alias("u_vecs"), F.col("u.seen").alias("u_seen"), F.col("i.item_id").alias("i_ids"), F.col("i.vf").alias("i_vecs")
+    )
+    block_top = _block_top(k)
+    scored = pairs.repartition(max(1, tasks)).mapInPandas(lambda it: (block_top(pdf) for pdf in it), "user_id string, item_id string, score double")
+    return scored.where(F.col("score") > float("-inf"))
+
+
+def bands_to_search(users: DataFrame, found: DataFrame, longest: list[float], k: int) -> DataFrame:
+    """``users`` with ``last``: the last band that can still improve the k best
+    ``found`` so far.  A product of two vectors is at most that of their lengths."""
+    least = found.groupBy("user_id").agg(F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k - 1)).alias("least"))
+    length = F.sqrt(dot(F.col("uf"), F.col("uf")))
+    needed = F.when(length > 0, F.col("least") / length)  # null: every item may count
+    reach = F.size(F.filter(F.lit([x * (1 + 1e-9) for x in longest]).cast("array<double>"), lambda x: needed.isNull() | (x >= needed)))
+    return users.drop("last").join(least, "user_id", "left").withColumn("last", reach - 1).drop("least")
+
+
 def top_items_per_user(
     factors: DataFrame, k: int = 10, block_size: int = 4096, score_type: str = "double", seen: DataFrame | None = None
 ) -> DataFrame:
@@ -149,48 +198,27 @@ def top_items_per_user(
     product, ties by item_id ascending, without the pairs in ``seen``
     (``user_id, item_id``).
 
-    Exact top-k needs every (user, item) score, so users and items are cut
-    into blocks of at most about ``block_size`` vectors; each (user block,
-    item block) pair is one matrix product in a Python worker that keeps only
-    k items per user, and a grouped limit merges the per-block lists.  No
-    pair row is ever materialised and no block grows with the data.
+    Users first meet the items with the longest vectors.  The k scores found
+    there tell how long another item's vector must be to matter, and shorter ones
+    are never compared.  Users and items meet in blocks of about ``block_size``
+    vectors, each pair of blocks one matrix product that keeps k items a user.
     """
     users, items = split_factors(factors)
     if seen is None:
         users = users.withColumn("seen", F.lit(None).cast("array<string>"))
     else:
         users = users.join(seen.groupBy("user_id").agg(F.collect_set("item_id").alias("seen")), "user_id", "left")
-    n_users, n_items = factors.groupBy().agg(
-        F.count(F.when(F.col("kind") == "user", 1)), F.count(F.when(F.col("kind") == "item", 1))
-    ).first()
-    ub = max(1, -(-n_users // block_size))
-    ib = max(1, -(-n_items // block_size))
-    u_blocks = (
-        users.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(ub)).alias("ub"))
-        .agg(F.collect_list(F.struct("user_id", "uf", "seen")).alias("b"))
-        .select("ub", F.col("b.user_id").alias("u_ids"), F.col("b.uf").alias("u_vecs"), F.col("b.seen").alias("u_seen"))
-    )
-    i_blocks = (
-        items.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(ib)).alias("ib"))
-        .agg(F.collect_list(F.struct("item_id", "vf")).alias("b"))
-        .select("ib", F.col("b.item_id").alias("i_ids"), F.col("b.vf").alias("i_vecs"))
-    )
-    # every user block meets every item block: replicate user blocks by item block id
-    tasks = u_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))).join(i_blocks, "ib")
-    schema = T.StructType(
-        [
-            T.StructField("user_id", T.StringType()),
-            T.StructField("item_id", T.StringType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
-    block_top = _block_top(k)
-    partial = tasks.repartition(ub * ib).mapInPandas(
-        lambda it: (block_top(pdf) for pdf in it), schema
-    ).where(F.col("score") > float("-inf"))
+    items, bands = _length_bands(items, block_size)
+    sizes, longest = [n for n, _ in bands], [x for _, x in bands]
+    users = users.withColumn("last", F.lit(0))
+    found = _best_in_bands(users, items, sizes, 0, k, block_size)
+    if len(bands) > 1:
+        found = stored(found, "first-scores")
+        further = stored(bands_to_search(users, found, longest, k).where("last > 0"), "open-users")
+        found = found.unionByName(_best_in_bands(further, items, sizes, 1, k, block_size))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
     return (
-        partial.withColumn("rank", F.row_number().over(w))
+        found.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("user_id", F.col("rank").cast("int"), "item_id", F.col("score").cast(score_type))
     )

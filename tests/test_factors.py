@@ -95,6 +95,24 @@ def test_scoring_and_top_items_match_numpy(spark):
     assert scored[("u1", "zz")] is None and scored[("nobody", "i2")] is None
 
 
+def test_short_item_vectors_are_not_compared(spark):
+    """Users whose best items are far longer than the rest need the first band only;
+    one with a zero vector, and one with too few items there, need all."""
+    items = {f"i{n:02}": [100.0 - n, 1.0] if n < 5 else [1.0, 1.0 + n / 100] for n in range(40)}
+    users = {"u": [1.0, 0.0], "v": [2.0, 0.1], "zero": [0.0, 0.0], "seen": [1.0, 0.0]}
+    table = _factor_df(spark, users, items)
+    seen = spark.createDataFrame([("seen", f"i{n:02}") for n in range(4)], "user_id string, item_id string")
+    got = {(r["user_id"], r["rank"]): r["item_id"] for r in factors.top_items_per_user(table, 2, block_size=5, seen=seen).collect()}
+    assert got == {
+        ("u", 1): "i00", ("u", 2): "i01", ("v", 1): "i00", ("v", 2): "i01",
+        ("zero", 1): "i00", ("zero", 2): "i01", ("seen", 1): "i04", ("seen", 2): "i05",
+    }
+    vectors, _ = factors.split_factors(table)
+    found = spark.createDataFrame([("u", 100.0), ("u", 99.0), ("v", 200.1), ("v", 198.1), ("zero", 0.0), ("zero", 0.0), ("seen", 96.0)], "user_id string, score double")
+    last = factors.bands_to_search(vectors, found, [100.1, 1.8, 1.5], 2)
+    assert {r["user_id"]: r["last"] for r in last.collect()} == {"u": 0, "v": 0, "zero": 2, "seen": 2}
+
+
 def test_fold_in_solves_each_users_system(spark):
     rng = np.random.default_rng(5)
     items = {f"i{n}": rng.normal(size=4).tolist() for n in range(12)}

@@ -2,10 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from recsmith.operators import factors, recommend
+from recsmith.operators import also_viewed, factors, recommend
 from recsmith.plans import recommend as jobs
 from recsmith.sources.tables import read_products
-from tests.helpers import data_dir, duck, duck_rows, spark_rows
+from tests.helpers import assert_same, data_dir, duck, duck_rows, spark_rows
 
 RATINGS = "user_id string, item_id string, sum_rating double"
 NEAR = "item_id string, similar_item_id string, common_words long"
@@ -52,3 +52,20 @@ def test_combined_lists_hold_new_catalogue_products(spark):
     assert got.join(read_products(spark, root), "item_id", "left_anti").isEmpty()
     users = got.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("last"), F.count_distinct("item_id").alias("items"))
     assert users.where("n <> last or n <> items or n > 10").isEmpty() and not users.isEmpty()
+
+
+def test_also_viewed_items_match_sql(spark):
+    for scale in ("sf0.001", "odd"):
+        root = data_dir(scale)
+        assert_same(jobs.also_viewed_items(spark, root), duck(root), jobs.ALSO_VIEWED_SQL, ["item_id", "also_item_id", "score", "rank"])
+
+
+def test_slices_keep_every_pair_and_crawlers_stay_within_the_tolerance(spark):
+    pairs = [(f"u{u}", f"i{i}") for u in range(6) for i in range(12) if (u + i) % 3] + [("crawler", f"i{i}") for i in range(12)]
+    pairs = spark.createDataFrame(pairs + pairs[:5] + [(None, "i1"), ("u1", None)], "user_id string, item_id string")
+    whole = {(r.item_id, r.also_item_id): r.score for r in also_viewed.also_viewed(pairs, k=99).collect()}
+    sliced = {(r.item_id, r.also_item_id): r.score for r in also_viewed.also_viewed(pairs, k=99, slice_size=3).collect()}
+    assert whole.keys() == sliced.keys() and len(whole) == 12 * 11 and all(abs(whole[p] - sliced[p]) < 1e-12 for p in whole)
+    rough = {(r.item_id, r.also_item_id): r.score for r in also_viewed.also_viewed(pairs, k=99, tolerance=0.1).collect()}
+    assert all(0 < whole[p] - rough.get(p, 0) <= 0.1 for p in whole)
+    assert also_viewed.also_viewed(pairs.limit(0)).isEmpty()
