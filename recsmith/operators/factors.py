@@ -146,7 +146,8 @@ def _length_bands(items: DataFrame, block_size: int) -> tuple[DataFrame, list[tu
     """Items with ``band``, 0 for the longest vectors, and each band's (number of
     items, longest vector).  A band holds about twice as many as the one before,
     so there are few; equally long vectors share one."""
-    items = items.withColumn("length", F.sqrt(dot(F.col("vf"), F.col("vf"))))
+    # each length is needed once for every bound
+    items = stored(items.withColumn("length", F.sqrt(dot(F.col("vf"), F.col("vf")))), "item-lengths")
     n = items.count()
     shares, held = [], block_size
     while held < n:
@@ -210,7 +211,7 @@ def top_items_per_user(
         users = users.join(seen.groupBy("user_id").agg(F.collect_set("item_id").alias("seen")), "user_id", "left")
     items, bands = _length_bands(items, block_size)
     sizes, longest = [n for n, _ in bands], [x for _, x in bands]
-    users = users.withColumn("last", F.lit(0))
+    users = stored(users, "users").withColumn("last", F.lit(0))
     found = _best_in_bands(users, items, sizes, 0, k, block_size)
     if len(bands) > 1:
         found = stored(found, "first-scores")
