@@ -135,6 +135,8 @@ def _compare(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         found = []
         if len(rows) and len(queries):
             rows = rows.sort_values("vec_id")
+            if not rows["vec_id"].is_unique:
+                rows = rows.assign(order=rows["embedding"].map(tuple)).sort_values(["vec_id", "order"]).drop_duplicates("vec_id")
             ids, x, unit = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy()), _unit(rows["embedding"])
             norms = np.sqrt((x * x).sum(1))
             for start in range(0, len(queries), 256):
@@ -157,10 +159,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: Neighbo
     by cosine, ties by smaller vec_id; a query is no neighbour of its own id.
 
     Both tables have vec_id and embedding.  Vectors that are null, zero, not
-    finite or of an unusual length take no part."""
+    finite or of an unusual length take no part.  Repeated rows count once."""
     s = settings
     vectors = saved(usable(vectors), "vectors")
-    queries = usable(queries)
+    queries = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n, asked = vectors.count(), queries.count()
     parts = max(1, min(s.parts, n // s.part))
     shape = "query_id long, vec_id long, score double"
@@ -204,5 +206,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: Neighbo
     keys = ["part", "slice", "turn"]
 
     found = rows.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(_compare(s.k), shape)
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= s.k).select("query_id", "rank", "vec_id", "score")

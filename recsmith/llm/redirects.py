@@ -58,10 +58,19 @@ def judged_by_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return pages.join(decided, "id", "left")
 
 
+def _beside(path: Column, target: Column) -> Column:
+    """A relative target's path and query, from the folder of a page's path."""
+    own = F.regexp_extract(target, r"^[^?#]*", 0)
+    steps = F.split(F.concat(F.regexp_replace(F.when(path == "", "/").otherwise(path), r"[^/]*$", ""), own), "/")
+    up = lambda at: F.slice(at, 1, F.greatest(F.size(at) - 1, F.lit(1)))
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda at, s: F.when(s == "..", up(at)).when(s == ".", at).otherwise(F.concat(at, F.array(s))))
+    return F.concat(F.array_join(walked, "/"), F.regexp_replace(target, r"^[^?#]*", ""))
+
+
 def links_of(pages: DataFrame) -> DataFrame:
     """Edges (a, b) from ``pages`` (url, html) to the addresses that they redirect
-    to or call canonical, with the host and path of b; relative targets stay on
-    the host, and on the page if they are only a query.  Pages without an address
+    to or call canonical, with the host and path of b; relative targets start
+    from the page's folder, or from the page if they are only a query.  Pages without an address
     have none."""
     tags = F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), 1)
     tag = pages.where("html is not null").select("url", F.explode(tags).alias("tag"))
@@ -71,7 +80,7 @@ def links_of(pages: DataFrame) -> DataFrame:
     found = found.withColumn("target", F.replace("target", F.lit("&amp;"), F.lit("&")))
     whole = F.when(F.col("target").contains("://"), F.col("target")).when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target"))
     whole = whole.when(F.startswith("target", F.lit("?")), F.concat(F.lit("http://"), host_of(F.col("url")), path_of(F.col("url")), "target"))
-    target = F.coalesce(whole, F.concat(F.lit("http://"), host_of(F.col("url")), F.when(~F.startswith("target", F.lit("/")), "/").otherwise(""), "target"))
+    target = F.coalesce(whole, F.concat(F.lit("http://"), host_of(F.col("url")), F.when(F.startswith("target", F.lit("/")), F.col("target")).otherwise(_beside(path_of(F.col("url")), F.col("target")))))
     return found.select(address(F.col("url")).alias("a"), address(target).alias("b"), host_of(target).alias("host"), path_of(target).alias("path")).where("b <> ''")
 
 

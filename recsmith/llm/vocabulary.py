@@ -37,13 +37,18 @@ class WordIds(dict):
 
     The vocabulary never joins text across a space that a visible character
     follows, so a text's ids are those of its words one after another.  At most
-    two generations of ``limit`` words are kept."""
+    two generations of ``limit`` words are kept, and none of over ``LONG``
+    characters, as in text without spaces."""
+
+    LONG = 64
 
     def __init__(self, encoding, limit: int = 250_000):
         super().__init__()
         self.encoding, self.limit, self.old = encoding, limit, {}
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > self.LONG and not word[0].isspace():
+            return np.array(self.encoding.encode_ordinary(" " + word), "<u4").tobytes()
         if len(self) >= self.limit:
             self.old = dict(self)
             self.clear()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recsmith.llm import fingerprints, licenses, packing, redirects, secrets, unigram, vocabulary
+from recsmith.llm import fingerprints, licenses, neighbours, packing, redirects, secrets, unigram, vocabulary
 
 ODD = [None, "", " ", "a", "  two  spaces ", "\n\n x\ty\r\n", "é" * 300, "ab" * 3000, "日本語 🎉🎉 x", "x" + " " * 50, "end <|endoftext|> mark", "▁ x".replace("▁", "_")]
 
@@ -168,6 +168,26 @@ def test_addresses(spark):
     assert (rows[11].rule, rows[11].verdict) == (None, "block")
 
 
+def test_relative_links_start_from_the_folder(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [(1, "http://a.org/dir/p1", link("p2")), (2, "http://a.org/dir/p3?x", link("../up/./p4?y=../z")), (3, "http://b.org", link("p5")), (4, "http://c.org/d/", link("../../../p6"))]
+    rows = redirects.links_of(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted(r.b for r in rows) == ["a.org/dir/p2", "a.org/up/p4?y=../z", "b.org/p5", "c.org/p6"]
+
+
+def test_long_words_are_not_remembered():
+    words = vocabulary.WordIds(vocabulary.byte_pairs())
+    text = "x " + "中文字符abc" * 50 + " y"
+    assert words.of(text) == np.array(words.encoding.encode_ordinary(text), "<u4").tobytes() and list(words) == ["y"]
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [1.0, 0.1]), (3, [1.0, 0.5]), (4, [0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 1"), neighbours.NeighbourSettings(k=3)).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(1, 2), (2, 3), (3, 4)]
+
+
 def test_addresses_with_queries(spark):
     """Pages that differ in their query are no aliases, nor are pages without an address."""
     link = '<link rel="canonical" href="{}">'.format
