@@ -84,6 +84,15 @@ def extend_dictionary(existing: DataFrame, pairs: DataFrame) -> DataFrame:
     return existing.select("kind", "id", "idx", F.lit(False).alias("is_new")).unionByName(fresh)
 
 
+def extend_saved(pairs: DataFrame, path: str) -> DataFrame:
+    """Append the new ids of ``pairs`` to the dictionary saved at ``path``, whose
+    rows stay as they are; returns it whole with ``is_new``."""
+    spark = pairs.sparkSession
+    extended = extend_dictionary(spark.read.parquet(path), pairs)
+    extended.where("is_new").drop("is_new").write.mode("append").parquet(path)
+    return extended
+
+
 def encode(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``user_idx`` and ``item_idx``; pairs with an unknown id drop out."""
     users = dictionary.where(F.col("kind") == "user").select(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.plans.logfiles import SCAN_LOG_LINES_SQL
-from recsmith.sources import log_lines, topics
+from recsmith.sources import file_ledger, log_lines, topics
 from recsmith.sources.tables import read_log, read_table
-from recsmith.workdir import read_parquet_if_exists, scratch_path
+from recsmith.workdir import scratch_path
 
 
 def publish_log(
@@ -82,26 +82,24 @@ def publish_daily_files(
     """Publish the valid lines of daily log files, keyed by user.
 
     Lines are parsed as by the log-line scan; rejected lines are quarantined
-    and not sent.  With ``ledger_path`` the names of published files are
-    recorded there and files already in the ledger are skipped, so a restart
-    never sends a file twice.  Returns ``file_name, line_no, key, value`` of
-    the messages of this run.
+    and not sent.  Files are sent one after another, and with ``ledger_path``
+    each is recorded there once it is sent.  Recorded files are skipped, so a
+    restart sends at most the file again at which the job broke off;
+    ``file_ledger.recorded_rows`` reads the quarantine without repeats.
+    Returns ``file_name, line_no, key, value`` of the messages of this run.
     """
-    done = read_parquet_if_exists(spark, ledger_path) if ledger_path else None
-    if done is not None:
-        lines = lines.join(done.select("file_name"), "file_name", "left_anti")
-    valid, rejected = log_lines.scan_lines(lines)
-    messages = topics.encode_delimited(valid, keep=("file_name", "line_no"))
-    if quarantine_path:
-        rejected.write.mode("append").parquet(quarantine_path)
-    if bootstrap_servers or topic_path:
-        topics.write_topic(
-            messages.select("key", "value"), topic, bootstrap_servers, topic_path,
-            topics.RELIABLE_PRODUCER,
-        )
     if ledger_path:
-        lines.select("file_name").distinct().write.mode("append").parquet(ledger_path)
-    return messages
+        lines = file_ledger.pending(lines, ledger_path)
+    for row in lines.select("file_name").distinct().orderBy("file_name").collect():  # a few files a day
+        file, attempt = lines.where(F.col("file_name") == row["file_name"]), file_ledger.new_attempt()
+        valid, rejected = log_lines.scan_lines(file)
+        if quarantine_path:
+            rejected.write.parquet(file_ledger.attempt_path(quarantine_path, attempt))
+        if bootstrap_servers or topic_path:
+            topics.write_topic(topics.encode_delimited(valid), topic, bootstrap_servers, topic_path, topics.RELIABLE_PRODUCER)
+        if ledger_path:
+            file_ledger.record(file, ledger_path, attempt)
+    return topics.encode_delimited(log_lines.scan_lines(lines)[0], keep=("file_name", "line_no"))
 
 
 def publish_daily_log_files(spark: SparkSession, root: str) -> DataFrame:

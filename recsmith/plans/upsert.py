@@ -1,12 +1,14 @@
 """Daily upsert of the summed rating table from raw log files.
 
-The rating table is versioned: ``<root>/v=<n>/ratings`` holds
-``user_id, item_id, sum_rating, n_actions`` and ``<root>/v=<n>/applied`` the
-names of every file applied so far.  Applying files reads the newest
-version, drops files already applied (so re-running a file is a no-op),
-adds the rated valid lines of the rest and writes the next version.  Sums
-are order-free, so the table does not depend on the order or grouping in
-which files arrive.
+A new file does not rewrite the table: its sums become a small delta beside
+it.  ``<root>/v=<n>/ratings`` holds ``user_id, item_id, sum_rating, n_actions``
+and ``<root>/v=<n>/merged`` names the deltas in it; later deltas lie under
+``<root>/deltas``, the files behind them are recorded in ``<root>/files``, and
+rejected lines are kept under ``<root>/quarantine``.  Reading adds the open
+deltas to the newest version.  Once enough of them are open, they are merged
+into a new version.  Applying a file again is a no-op, and sums are
+order-free, so the table does not depend on the order or grouping in which
+files arrive.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.operators import ratings
-from recsmith.sources import log_lines, model_store
+from recsmith.sources import file_ledger, log_lines, model_store
 from recsmith.sources.tables import read_log, read_table
-from recsmith.workdir import scratch_path
+from recsmith.workdir import read_parquet_if_exists, scratch_path
 
 PAIR = ["user_id", "item_id"]
 
@@ -27,54 +29,84 @@ def _rated_sums(log: DataFrame) -> DataFrame:
     return ratings.sum_ratings(accepted.select(*PAIR, "rating"), with_count=True)
 
 
+def _save_version(spark: SparkSession, table_root: str, seq: int, table: DataFrame, merged: DataFrame) -> None:
+    name = f"{seq}-{file_ledger.new_attempt()}"  # a merge that broke off leaves its name taken
+    model_store.begin_version(spark, table_root, name)
+    model_store.write_table(table, table_root, name, "ratings")
+    model_store.write_table(merged, table_root, name, "merged")
+    model_store.commit_version(spark, table_root, name, seq)
+
+
 def init_table(spark: SparkSession, table_root: str, history: DataFrame) -> None:
     """Version 0: the summed history, with no file applied."""
-    model_store.begin_version(spark, table_root, "0")
-    model_store.write_table(_rated_sums(history), table_root, "0", "ratings")
-    empty = spark.createDataFrame([], "file_name string")
-    model_store.write_table(empty, table_root, "0", "applied")
-    model_store.commit_version(spark, table_root, "0", 0)
+    _save_version(spark, table_root, 0, _rated_sums(history), spark.createDataFrame([], "attempt string"))
+
+
+def _open_deltas(spark: SparkSession, table_root: str, version: str) -> list[str]:
+    """Names of the deltas that the version lacks; merging keeps them few."""
+    files = read_parquet_if_exists(spark, f"{table_root}/files")
+    if files is None:
+        return []
+    merged = model_store.read_version_table(spark, table_root, version, "merged")
+    left = files.select("attempt").distinct().join(merged, "attempt", "left_anti")
+    return [r["attempt"] for r in left.collect()]
+
 
+def read_ratings(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table with every applied file in it."""
+    version, _ = model_store.latest_version(spark, table_root)
+    return _with_deltas(spark, table_root, version, _open_deltas(spark, table_root, version))
+
+
+def _with_deltas(spark: SparkSession, table_root: str, version: str, deltas: list[str]) -> DataFrame:
+    table = model_store.read_version_table(spark, table_root, version, "ratings")
+    if not deltas:
+        return table
+    paths = [file_ledger.attempt_path(f"{table_root}/deltas", name) for name in deltas]
+    added = spark.read.schema(table.schema).parquet(*paths)
+    return table.unionByName(added).groupBy(*PAIR).agg(
+        F.sum("sum_rating").alias("sum_rating"), F.sum("n_actions").alias("n_actions")
+    )
 
-def apply_files(
-    spark: SparkSession, table_root: str, lines: DataFrame, quarantine_path: str | None = None
-) -> DataFrame:
-    """Upsert the files of ``lines`` not applied yet; returns the table."""
+
+def merge_deltas(spark: SparkSession, table_root: str, at_least: int = 1) -> None:
+    """Write a new version that holds the open deltas, if there are ``at_least`` so many."""
     version, seq = model_store.latest_version(spark, table_root)
-    current = model_store.read_version_table(spark, table_root, version, "ratings")
-    applied = model_store.read_version_table(spark, table_root, version, "applied")
-    pending = lines.join(applied, "file_name", "left_anti")
+    deltas = _open_deltas(spark, table_root, version)
+    if len(deltas) < max(at_least, 1):
+        return
+    merged = model_store.read_version_table(spark, table_root, version, "merged")
+    merged = merged.unionByName(spark.createDataFrame([(name,) for name in deltas], "attempt string"))
+    _save_version(spark, table_root, seq + 1, _with_deltas(spark, table_root, version, deltas), merged)
+
+
+def apply_files(spark: SparkSession, table_root: str, lines: DataFrame, merge_every: int = 30) -> DataFrame:
+    """Add the files of ``lines`` that are not applied yet, as one delta; returns the table."""
+    pending = file_ledger.pending(lines, f"{table_root}/files")
     if pending.isEmpty():
-        return current
+        return read_ratings(spark, table_root)
     valid, rejected = log_lines.scan_lines(pending)
-    if quarantine_path:
-        rejected.write.mode("append").parquet(quarantine_path)
-    merged = current.unionByName(_rated_sums(valid)).groupBy(*PAIR).agg(
-        F.sum("sum_rating").alias("sum_rating"), F.sum("n_actions").alias("n_actions")
-    )
-    nxt = str(seq + 1)
-    model_store.begin_version(spark, table_root, nxt)
-    model_store.write_table(merged, table_root, nxt, "ratings")
-    model_store.write_table(
-        applied.unionByName(pending.select("file_name").distinct()), table_root, nxt, "applied"
-    )
-    model_store.commit_version(spark, table_root, nxt, seq + 1)
-    return model_store.read_version_table(spark, table_root, nxt, "ratings")
+    attempt = file_ledger.new_attempt()
+    _rated_sums(valid).write.parquet(file_ledger.attempt_path(f"{table_root}/deltas", attempt))
+    rejected.write.parquet(file_ledger.attempt_path(f"{table_root}/quarantine", attempt))
+    file_ledger.record(pending, f"{table_root}/files", attempt)
+    merge_deltas(spark, table_root, merge_every)
+    return read_ratings(spark, table_root)
+
+
+def rejected_lines(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The rejected lines of all applied files with their reason, or None before the first file."""
+    return file_ledger.recorded_rows(spark, f"{table_root}/quarantine", f"{table_root}/files")
 
 
 def rating_upsert_daily(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
-    """History plus every daily log file, applied one arrival day at a time."""
+    """History plus every daily log file, applied file by file."""
     table_root = table_root or scratch_path(spark, "ratings")
     init_table(spark, table_root, read_log(spark, root))
-    lines = read_table(spark, root, "log_lines").withColumn("_day", log_lines.arrival_day(F.col("file_name")))
-    days = [r["_day"] for r in lines.select("_day").distinct().orderBy("_day").collect()]  # a few dates
-    table = None
-    for day in days:
-        table = apply_files(spark, table_root, lines.where(F.col("_day") == day).drop("_day"))
-    if table is None:
-        version, _ = model_store.latest_version(spark, table_root)
-        table = model_store.read_version_table(spark, table_root, version, "ratings")
-    return table
+    lines = read_table(spark, root, "log_lines")
+    for row in lines.select("file_name").distinct().orderBy("file_name").collect():  # a few files a day
+        apply_files(spark, table_root, lines.where(F.col("file_name") == row["file_name"]))
+    return read_ratings(spark, table_root)
 
 
 RATING_UPSERT_SQL = """

@@ -4,8 +4,9 @@ idempotent upserts and publish ledgers."""
 import pytest
 from pyspark.sql import functions as F
 
+from recsmith.operators import ids
 from recsmith.plans import collaborative, offline, publish, upsert
-from recsmith.sources import model_store
+from recsmith.sources import file_ledger, model_store, topics
 from recsmith.sources.tables import read_log, read_table
 from tests.helpers import data_dir, duck, spark_rows, duck_rows
 
@@ -53,3 +54,72 @@ def test_daily_publish_skips_published_files(spark, tmp_path):
     again = publish.publish_daily_files(spark, lines, ledger_path=ledger, topic_path=str(tmp_path / "topic"))
     assert again.count() == 0
     assert spark.read.parquet(str(tmp_path / "topic")).count() == n
+
+
+def raw_lines(spark, files):
+    # Invented log lines, the last of each file broken on purpose.
+    rows = [("i1\x01u1\x01click\x012026/5/1\x010:05", f, n) for f in files for n in range(2)] + [("i1\x01u1", f, 2) for f in files]
+    return spark.createDataFrame(rows, "line string, file_name string, line_no long")
+
+
+def test_a_file_adds_a_delta_and_merging_changes_nothing(spark, tmp_path):
+    root = str(tmp_path / "table")
+    upsert.init_table(spark, root, spark.createDataFrame([("i1", "u1", "buy", None, None)], "item_id string, user_id string, action string, v_date string, v_time string"))
+    first = model_store.latest_version(spark, root)
+    for name in ["a", "b"]:
+        upsert.apply_files(spark, root, raw_lines(spark, sorted({"a", name})), merge_every=3)
+    assert model_store.latest_version(spark, root) == first  # the table was not rewritten
+    want = [("u1", "i1", 3.0, 5)]
+    assert spark_rows(upsert.read_ratings(spark, root)) == want
+    assert spark_rows(upsert.apply_files(spark, root, raw_lines(spark, ["c"]), merge_every=3)) == [("u1", "i1", 4.0, 7)]
+    version, seq = model_store.latest_version(spark, root)
+    assert seq == 1 and spark_rows(model_store.read_version_table(spark, root, version, "ratings")) == [("u1", "i1", 4.0, 7)]
+    assert sorted(r["file_name"] for r in upsert.rejected_lines(spark, root).collect()) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("sent", [False, True])
+def test_publishing_that_breaks_off_repeats_one_file_at_most(spark, tmp_path, monkeypatch, sent):
+    lines = raw_lines(spark, ["a", "b", "c"])
+    paths = {name: str(tmp_path / name.split("_")[0]) for name in ("ledger_path", "quarantine_path", "topic_path")}
+    write, calls = topics.write_topic, []
+
+    def breaks(*args):
+        calls.append(args)
+        if len(calls) != 2 or sent:
+            write(*args)
+        if len(calls) == 2:
+            raise ConnectionError
+
+    monkeypatch.setattr(topics, "write_topic", breaks)
+    with pytest.raises(ConnectionError):
+        publish.publish_daily_files(spark, lines, **paths)
+    rest = publish.publish_daily_files(spark, lines, **paths)
+    assert sorted(r["file_name"] for r in rest.collect()) == ["b", "b", "c", "c"]
+    assert topics.read_topic(spark, topics.DELIMITED_TOPIC, path=paths["topic_path"]).count() == (8 if sent else 6)
+    rejected = file_ledger.recorded_rows(spark, paths["quarantine_path"], paths["ledger_path"])
+    assert sorted(r["file_name"] for r in rejected.collect()) == ["a", "b", "c"]
+
+
+def test_look_ups_read_their_buckets_only(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = spark.range(1000).select(F.concat(F.lit("i"), "id").alias("id"), F.col("id").alias("value"))
+    model_store.write_buckets(table, path, "id", rows=20)
+    assert spark_rows(model_store.read_buckets(spark, path)) == spark_rows(table)
+    wanted = spark.createDataFrame([("i5",), ("i77",), ("unknown",)], "key string")
+    found = model_store.read_buckets(spark, path, wanted)
+    assert {("i5", 5), ("i77", 77)} <= set(spark_rows(found))
+    assert found.count() < 150
+    assert found.select(F.input_file_name()).distinct().count() <= 3
+
+
+def test_saved_dictionary_only_grows(spark, tmp_path):
+    path = str(tmp_path / "dictionary")
+    old = spark.createDataFrame([("u1", "i1"), ("u2", "i1")], "user_id string, item_id string")
+    ids.build_dictionary(old).write.parquet(path)
+    before = spark_rows(spark.read.parquet(path))
+    new = spark.createDataFrame([("u1", "i2"), ("u3", None)], "user_id string, item_id string")
+    extended = ids.extend_saved(new, path)
+    assert sorted((r["id"], r["idx"]) for r in extended.where("is_new").collect()) == [("i2", 1), ("u3", 2)]
+    after = spark_rows(spark.read.parquet(path))
+    assert len(after) == 5 and set(before) <= set(after) and extended.count() == 5
+    assert ids.extend_saved(new, path).where("is_new").isEmpty()

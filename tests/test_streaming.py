@@ -144,3 +144,13 @@ def test_times_end_where_the_text_ends(spark):
 def test_comma_files_may_quote_fields(spark, tmp_path):
     (tmp_path / "log.csv").write_text('i1,"a, b",click,2026/3/5,0:08\n')
     assert tables.read_delimited(spark, str(tmp_path), LOG_SCHEMA, ",").first()[1] == "a, b"
+
+
+def test_refits_keep_ids_and_add_to_the_last_ratings(spark, tmp_path):
+    out, root = str(tmp_path / "out"), str(tmp_path / "models")
+    history = spark.createDataFrame([("u1", "i2", 1.0)], "user_id string, item_id string, sum_rating double")
+    run(spark, stage(spark, str(tmp_path / "in")), out, model_root=root, mode="history", history=history)
+    first, second = (model_store.read_version_table(spark, root, v, "dictionary") for v in ("batch-0", "batch-1"))
+    assert set(map(tuple, first.collect())) < set(map(tuple, second.collect()))
+    ratings = model_store.read_version_table(spark, root, "batch-1", "ratings").collect()
+    assert {(r["user_id"], r["item_id"]): r["rating"] for r in ratings} == {("u1", "i1"): 2.0, ("u1", "i2"): 1.0, ("u2", "i2"): 0.5, ("u3", "i2"): 0.5}
