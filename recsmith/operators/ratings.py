@@ -53,12 +53,13 @@ def split_rated(log: DataFrame, scheme: str = "batch") -> tuple[DataFrame, DataF
     return accepted, rejected
 
 
-def sum_ratings(rated: DataFrame, with_count: bool = False) -> DataFrame:
-    """One row per (user_id, item_id): ``sum_rating`` and optionally ``n_actions``."""
+def sum_ratings(rated: DataFrame, with_count: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (user_id, item_id), and per value of the columns ``by``:
+    ``sum_rating`` and optionally ``n_actions``."""
     aggs = [F.sum("rating").cast("double").alias("sum_rating")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n_actions"))
-    return rated.groupBy(*PAIR).agg(*aggs)
+    return rated.groupBy(*by, *PAIR).agg(*aggs)
 
 
 def summed_ratings(log: DataFrame, scheme: str = "batch") -> DataFrame:

@@ -24,9 +24,9 @@ from recsmith.workdir import read_parquet_if_exists, scratch_path
 PAIR = ["user_id", "item_id"]
 
 
-def _rated_sums(log: DataFrame) -> DataFrame:
+def _rated_sums(log: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     accepted, _ = ratings.split_rated(log, "batch")
-    return ratings.sum_ratings(accepted.select(*PAIR, "rating"), with_count=True)
+    return ratings.sum_ratings(accepted.select(*by, *PAIR, "rating"), with_count=True, by=by)
 
 
 def _save_version(spark: SparkSession, table_root: str, seq: int, table: DataFrame, merged: DataFrame) -> None:
@@ -81,13 +81,14 @@ def merge_deltas(spark: SparkSession, table_root: str, at_least: int = 1) -> Non
 
 
 def apply_files(spark: SparkSession, table_root: str, lines: DataFrame, merge_every: int = 30) -> DataFrame:
-    """Add the files of ``lines`` that are not applied yet, as one delta; returns the table."""
+    """Add the files of ``lines`` that are not applied yet, as one delta in which
+    each file has its own sums; returns the table."""
     pending = file_ledger.pending(lines, f"{table_root}/files")
     if pending.isEmpty():
         return read_ratings(spark, table_root)
     valid, rejected = log_lines.scan_lines(pending)
     attempt = file_ledger.new_attempt()
-    _rated_sums(valid).write.parquet(file_ledger.attempt_path(f"{table_root}/deltas", attempt))
+    _rated_sums(valid, ("file_name",)).write.parquet(file_ledger.attempt_path(f"{table_root}/deltas", attempt))
     rejected.write.parquet(file_ledger.attempt_path(f"{table_root}/quarantine", attempt))
     file_ledger.record(pending, f"{table_root}/files", attempt)
     merge_deltas(spark, table_root, merge_every)
@@ -100,12 +101,14 @@ def rejected_lines(spark: SparkSession, table_root: str) -> DataFrame | None:
 
 
 def rating_upsert_daily(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
-    """History plus every daily log file, applied file by file."""
+    """History plus every daily log file.  The files of a day arrive together and are
+    applied together, so the jobs grow in number with the days, not the files."""
     table_root = table_root or scratch_path(spark, "ratings")
     init_table(spark, table_root, read_log(spark, root))
     lines = read_table(spark, root, "log_lines")
-    for row in lines.select("file_name").distinct().orderBy("file_name").collect():  # a few files a day
-        apply_files(spark, table_root, lines.where(F.col("file_name") == row["file_name"]))
+    day = log_lines.arrival_day(F.col("file_name"))
+    for row in lines.select(day.alias("day")).distinct().orderBy("day").collect():
+        apply_files(spark, table_root, lines.where(day == row["day"]))
     return read_ratings(spark, table_root)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from recsmith.operators import ids
 from recsmith.plans import collaborative, offline, publish, upsert
 from recsmith.sources import file_ledger, model_store, topics
+from recsmith.sources.schemas import LOG_SCHEMA
 from recsmith.sources.tables import read_log, read_table
 from tests.helpers import data_dir, duck, spark_rows, duck_rows
 
@@ -123,3 +124,17 @@ def test_saved_dictionary_only_grows(spark, tmp_path):
     after = spark_rows(spark.read.parquet(path))
     assert len(after) == 5 and set(before) <= set(after) and extended.count() == 5
     assert ids.extend_saved(new, path).where("is_new").isEmpty()
+
+
+def test_files_of_a_day_are_applied_together(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "tables")  # log files made up for the test
+    spark.createDataFrame([("i1", "u1", "click", None, None)], LOG_SCHEMA).write.parquet(f"{root}/behavior_log.parquet")
+    names = ["logs/dt=2026-05-01/part-0.txt", "logs/dt=2026-05-01/part-1.txt", "logs/dt=2026-05-02/part-0.txt"]
+    lines = [("i1\x01u1\x01buy\x012026/5/1\x011:00", name, 1) for name in names]
+    spark.createDataFrame(lines, "line string, file_name string, line_no long").write.parquet(f"{root}/log_lines.parquet")
+    apply, calls = upsert.apply_files, []
+    monkeypatch.setattr(upsert, "apply_files", lambda *args: calls.append(1) or apply(*args))
+    table = str(tmp_path / "ratings")
+    assert [tuple(r) for r in upsert.rating_upsert_daily(spark, root, table).collect()] == [("u1", "i1", 3.5, 4)]
+    assert len(calls) == 2
+    assert sorted(r["file_name"] for r in spark.read.parquet(f"{table}/deltas").collect()) == names
