@@ -154,3 +154,12 @@ def test_refits_keep_ids_and_add_to_the_last_ratings(spark, tmp_path):
     assert set(map(tuple, first.collect())) < set(map(tuple, second.collect()))
     ratings = model_store.read_version_table(spark, root, "batch-1", "ratings").collect()
     assert {(r["user_id"], r["item_id"]): r["rating"] for r in ratings} == {("u1", "i1"): 2.0, ("u1", "i2"): 1.0, ("u2", "i2"): 0.5, ("u3", "i2"): 0.5}
+
+
+def test_a_batch_in_one_part_is_decoded_by_all_cores(spark, tmp_path):
+    rows = [("u1", "u1\x01i1\x01buy", "shop_behavior", 0, n, None) for n in range(100)]  # made up for the test
+    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1)
+    jobs.BatchHandler(jobs.RefreshSettings(out_root=str(tmp_path)))(batch, 0)
+    events = jobs.read_output(spark, str(tmp_path), "events")
+    assert events.count() == 100
+    assert len(events.inputFiles()) > 1
