@@ -1,6 +1,8 @@
 """Id dictionaries, ALS fits (checked by their normal equations), scoring,
 top-n recommendation and fold-in, against numpy brute force."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +131,19 @@ def test_fold_in_solves_each_users_system(spark):
         x = np.linalg.solve(y.T @ y + 0.01 * len(mine) * np.eye(4), y.T @ r)
         assert got[u][0] == len(mine)
         assert np.allclose(got[u][1], x, rtol=1e-9, atol=1e-9)
+
+
+def test_a_long_fit_leaves_no_more_shuffle_files_than_a_short_one(spark):
+    ratings = spark.createDataFrame([(f"u{n % 40}", f"i{n * 7 % 30}", 1.0) for n in range(600)], "user_id string, item_id string, sum_rating double").distinct().localCheckpoint()
+    dictionary = ids.build_dictionary(ratings).localCheckpoint()
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def left_by(iterations):
+        before = disk.getAllFiles().size()
+        model = factors.fit_als(ratings, dictionary, max_iter=iterations)
+        time.sleep(3)  # files are removed in the background
+        assert model.rank == 10
+        return disk.getAllFiles().size() - before
+
+    short = left_by(4)
+    assert left_by(10) <= 1.5 * short
