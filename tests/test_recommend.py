@@ -69,3 +69,18 @@ def test_slices_keep_every_pair_and_crawlers_stay_within_the_tolerance(spark):
     rough = {(r.item_id, r.also_item_id): r.score for r in also_viewed.also_viewed(pairs, k=99, tolerance=0.1).collect()}
     assert all(0 < whole[p] - rough.get(p, 0) <= 0.1 for p in whole)
     assert also_viewed.also_viewed(pairs.limit(0)).isEmpty()
+
+
+def test_blocks_of_items_give_the_same_best_others(spark):
+    pairs = spark.createDataFrame([(f"u{u}", f"i{i}") for u in range(12) for i in range(40) if (u * i + i) % (u + 2) < 2], "user_id string, item_id string")
+    one = spark_rows(also_viewed.also_viewed(pairs, k=3))
+    assert one == spark_rows(also_viewed.also_viewed(pairs, k=3, slice_size=4, block_pairs=50)) and len(one) > 100
+
+
+def test_pairs_of_a_busy_users_items_are_no_rows(spark):
+    items = spark.range(1500).select(F.lit("u").alias("user_id"), F.concat(F.lit("i"), "id").alias("item_id"))
+    found = also_viewed.also_viewed(items, k=2)
+    assert found.count() == 3000
+    # scores are added up where the lists meet, so no join or grouping by two items is planned
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "sum(" not in plan
