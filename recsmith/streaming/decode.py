@@ -35,41 +35,35 @@ REJECT_COLUMNS = ENVELOPE + ["key", "value", "reason"]
 def tag_messages(messages: DataFrame, json_topics: tuple[str, ...] = (JSON_TOPIC,)) -> DataFrame:
     """Add the decoded event fields, ``rating`` and ``reason`` (null if valid)."""
     is_json = F.col("topic").isin(*json_topics)
-    fields = F.split(F.col("value"), FIELD_SEP, -1)
     # Strict JSON parse; null for anything that is not valid JSON.
     # The parser stops after the first value; as the first element of an array,
     # followed by a mark, a value with anything behind it is found out.
-    # A row generator of one row keeps the optimizer from parsing once per use.
     parse = F.try_parse_json(F.when(is_json, F.concat(F.lit("["), F.col("value"), F.lit(',"end"]'))))
-    messages = messages.withColumn("_json", F.explode(F.array(parse)))
-    parsed = F.col("_json")
+    fields = F.when(is_json, F.lit(None)).otherwise(F.split(F.col("value"), FIELD_SEP, -1))
+    # A row generator of one row keeps the optimizer from copying a step into each of
+    # its uses: every message is parsed once, and the code stays small enough to compile.
+    out = messages.withColumn("_raw", F.explode(F.array(F.struct(parse.alias("json"), fields.alias("fields")))))
+    parsed, fields = F.col("_raw.json"), F.col("_raw.fields")
     single = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "string").isNull()
-    json_ok = F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT") & single, F.lit(False))
-    pos = {"user_id": None, "item_id": 1, "action": 2, "v_date": 3, "v_time": 4}
-    decoded = {}
+    is_object = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT")
+    from_json = F.when(is_object & single, F.struct(*[F.try_variant_get(parsed, f"$[0].{name}", "string").alias(name) for name in EVENT_FIELDS]))
+    delimited = F.struct(F.col("key").alias("user_id"), *[F.get(fields, n).alias(name) for n, name in enumerate(EVENT_FIELDS[1:], 1)])
+    out = out.withColumn("_event", F.explode(F.array(F.when(is_json, from_json).otherwise(delimited))))
     for name in EVENT_FIELDS:
-        if name == "user_id":
-            delimited = F.col("key")
-        else:
-            delimited = F.get(fields, pos[name])
-        from_json = F.try_variant_get(parsed, f"$[0].{name}", "string")
-        decoded[name] = F.when(is_json, F.when(json_ok, from_json)).otherwise(delimited)
+        out = out.withColumn(name, F.col(f"_event.{name}"))
 
     def empty(c):
-        return c.isNull() | (c == F.lit(""))
+        return F.col(c).isNull() | (F.col(c) == F.lit(""))
 
     reason = (
-        F.when(empty(F.col("value")), F.lit("no_value"))
-        .when(is_json & ~json_ok, F.lit("bad_json"))
+        F.when(empty("value"), F.lit("no_value"))
+        .when(is_json & F.col("_event").isNull(), F.lit("bad_json"))
         .when(~is_json & (F.size(fields) < 3), F.lit("too_few_fields"))
-        .when(empty(decoded["user_id"]), F.lit("no_user"))
-        .when(empty(decoded["item_id"]), F.lit("no_item"))
-        .when(~F.coalesce(decoded["action"].isin(*KNOWN_ACTIONS), F.lit(False)), F.lit("unknown_action"))
+        .when(empty("user_id"), F.lit("no_user"))
+        .when(empty("item_id"), F.lit("no_item"))
+        .when(~F.coalesce(F.col("action").isin(*KNOWN_ACTIONS), F.lit(False)), F.lit("unknown_action"))
     )
-    out = messages
-    for name in EVENT_FIELDS:
-        out = out.withColumn(name, decoded[name])
-    return out.withColumn("rating", stream_rating(F.col("action"))).withColumn("reason", reason).drop("_json")
+    return out.withColumn("rating", stream_rating(F.col("action"))).withColumn("reason", reason).drop("_raw", "_event")
 
 
 def spread(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from recsmith.plans import logfiles, publish
 from recsmith.sources import log_lines, topics
-from recsmith.sources.schemas import LOG_SCHEMA
+from recsmith.sources.schemas import LOG_SCHEMA, MESSAGE_SCHEMA
 from recsmith.streaming import decode
 from tests.helpers import assert_same, data_dir, duck
 
@@ -73,3 +73,9 @@ def test_message_fixture(spark):
     assert ev == {1: ("u1", "i1", 0.5), 2: ("u1", "i1", 1.0), 3: ("u1", "i1", 0.5), 7: ("u3", "i3", 1.0)}
     rej = {r["offset"]: r["reason"] for r in decode.rejected_messages(tagged).collect()}
     assert rej == {4: "unknown_action", 5: "too_few_fields", 6: "no_user", 8: "bad_json", 9: "no_value", 10: "no_item"}
+
+
+def test_each_message_is_parsed_and_judged_once(spark):
+    messages = spark.createDataFrame([], MESSAGE_SCHEMA)
+    plan = decode.tag_messages(messages)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") == 1 and plan.count("schemaofvariant(") == 1 and plan.count("split(") == 1
