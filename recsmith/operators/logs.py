@@ -40,14 +40,16 @@ CHECKS = [
 ]
 
 
-def quality_report(log: DataFrame) -> DataFrame:
+def quality_report(log: DataFrame, task_rows: int = 1_000_000) -> DataFrame:
     """How many rows fail each basic check; one row per check.
 
     One aggregation: rows are first grouped by their full value (nulls equal)
-    so that repeats are counted in the same pass; the map-side partial
-    aggregate keeps a hot repeated row from reaching one task whole.
+    so that repeats are counted in the same pass.  Nearly every row is a group of
+    its own, so rows are dealt by value into parts of about ``task_rows`` before
+    they are grouped: a task holds one part, however large the log or its files are.
     """
-    grouped = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    dealt = log.repartition(log.count() // task_rows + 1, *LOG_COLUMNS)
+    grouped = dealt.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n")
 
     def count_if(cond):

@@ -96,3 +96,14 @@ def test_event_time_rejects_impossible_values(log):
 def test_jobs_match_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_quality_report_groups_rows_in_bounded_parts(spark):
+    rows = [(f"i{n % 50}", "u", "click", "2026/3/5", "0:08") for n in range(100)] + [(None,) * 5] * 3
+    log = spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+    report = logs.quality_report(log, task_rows=10)
+    assert {r["check"]: r["n_rows"] for r in report.collect()} == {
+        "rows": 103, "null_item_id": 3, "null_user_id": 3, "unknown_action": 3, "bad_date": 3, "bad_time": 3, "repeated_rows": 52,
+    }
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and ", 11" in plan
