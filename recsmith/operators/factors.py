@@ -121,22 +121,21 @@ def _block_top(k: int):
             v = np.stack([np.asarray(x, dtype=np.float64) for x in i_vecs])
             order = np.argsort(i_ids, kind="stable")  # ascending id among ties
             i_ids, v = i_ids[order], v[order]
-            scores = u @ v.T
             place = {item: n for n, item in enumerate(i_ids)}
-            for row, items in enumerate(seen):
-                if items is not None and len(items):
-                    scores[row, [place[item] for item in items if item in place]] = -np.inf
             kk = min(k, len(i_ids))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "user_id": np.repeat(u_ids, kk),
-                        "item_id": i_ids[best].ravel(),
-                        "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                    }
-                )
-            )
+            step = max(1, 2**22 // len(i_ids))  # scores in memory at a time
+            for at in range(0, len(u_ids), step):
+                below = -(u[at : at + step] @ v.T)
+                for row, items in enumerate(seen[at : at + step]):
+                    if items is not None and len(items):
+                        below[row, [place[item] for item in items if item in place]] = np.inf
+                least = np.partition(below, kk - 1, axis=1)[:, kk - 1 : kk]
+                row, col = np.nonzero(~(below > least))  # k or more a user, if some are tied
+                order = np.lexsort((col, below[row, col], row))
+                row, col = row[order], col[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < kk
+                row, col = row[best], col[best]
+                out.append(pd.DataFrame({"user_id": u_ids[at + row], "item_id": i_ids[col], "score": -below[row, col]}))
         if not out:
             return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
         return pd.concat(out, ignore_index=True)
@@ -165,8 +164,14 @@ def _best_in_bands(users: DataFrame, items: DataFrame, sizes: list[int], first:
     """``user_id, item_id, score``: each user's k best items of every block in the
     bands from ``first`` to the user's ``last``."""
     counts = {r["last"]: r["count"] for r in users.groupBy("last").count().collect()}  # one row a band
-    u_slices = [max(1, -(-counts.get(band, 0) // block_size)) for band in range(len(sizes))]
-    i_slices = [-(-n // block_size) for n in sizes]
+    cores = users.sparkSession.sparkContext.defaultParallelism
+
+    def slices(n: int) -> int:
+        """As few as keep all cores busy, since each vector is copied to every slice of the other kind."""
+        return min(-(-n // block_size), max(2 * cores, -(-n // (16 * block_size))))
+
+    u_slices = [max(1, slices(counts.get(band, 0))) for band in range(len(sizes))]
+    i_slices = [-(-n // (16 * block_size)) for n in sizes]
     tasks = sum(u_slices[last] * sum(i_slices[first : last + 1]) for last in counts)
 
     def slice_of(column: str, slices: list[int], band: str) -> Column:
@@ -203,25 +208,36 @@ def top_items_per_user(
 
     Users first meet the items with the longest vectors.  The k scores found
     there tell how long another item's vector must be to matter, and shorter ones
-    are never compared.  Users and items meet in blocks of about ``block_size``
-    vectors, each pair of blocks one matrix product that keeps k items a user.
+    are never compared.  Users and items meet in blocks of ``block_size`` to 16 times
+    as many vectors, each pair of blocks a few matrix products that keep k items a user.
+
+    Ids with few ratings often have equal vectors.  Of items with equal vectors only
+    the first ids can be among a user's best, and users with equal vectors who have
+    seen the same items share one search.
     """
     users, items = split_factors(factors)
+    most_seen = 0
     if seen is None:
         users = users.withColumn("seen", F.lit(None).cast("array<string>"))
     else:
-        users = users.join(seen.groupBy("user_id").agg(F.collect_set("item_id").alias("seen")), "user_id", "left")
+        seen = stored(seen.groupBy("user_id").agg(F.array_sort(F.collect_set("item_id")).alias("seen")), "seen-items")
+        most_seen = seen.agg(F.max(F.size("seen"))).first()[0] or 0
+        users = users.join(seen, "user_id", "left")
+    alike = Window.partitionBy("vf").orderBy("item_id")
+    items = items.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= k + most_seen).drop("place")
+    # a vector that very many users have is searched a few times, so that no task gets them all
+    alike = Window.partitionBy("uf", "seen", F.pmod(F.xxhash64("user_id"), F.lit(64)))
+    everyone = stored(users.withColumn("leader", F.min("user_id").over(alike)), "users")
+    users = everyone.where("user_id = leader").drop("leader")
     items, bands = _length_bands(items, block_size)
     sizes, longest = [n for n, _ in bands], [x for _, x in bands]
-    users = stored(users, "users").withColumn("last", F.lit(0))
+    users = users.withColumn("last", F.lit(0))
     found = _best_in_bands(users, items, sizes, 0, k, block_size)
     if len(bands) > 1:
         found = stored(found, "first-scores")
         further = stored(bands_to_search(users, found, longest, k).where("last > 0"), "open-users")
         found = found.unionByName(_best_in_bands(further, items, sizes, 1, k, block_size))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    return (
-        found.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("user_id", F.col("rank").cast("int"), "item_id", F.col("score").cast(score_type))
-    )
+    found = found.withColumnRenamed("user_id", "leader")
+    w = Window.partitionBy("leader").orderBy(F.col("score").desc(), F.col("item_id"))
+    best = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return everyone.select("user_id", "leader").join(best, "leader").select("user_id", F.col("rank").cast("int"), "item_id", F.col("score").cast(score_type))

@@ -145,5 +145,28 @@ def test_a_long_fit_leaves_no_more_shuffle_files_than_a_short_one(spark):
         assert model.rank == 10
         return disk.getAllFiles().size() - before
 
+    spark.sparkContext._jvm.System.gc()
+    time.sleep(3)  # what earlier work has left goes first
     short = left_by(4)
     assert left_by(10) <= 1.5 * short
+
+
+def test_equal_vectors_are_searched_once(spark, monkeypatch):
+    """Of 60 equal items only those a user can be given are compared, and 600 equal
+    users who have seen the same share a few searches."""
+    items = {f"i{n:02}": [1.0, 2.0] for n in range(60)} | {"best": [3.0, 3.0]}
+    users = {f"u{n:03}": [1.0, 1.0] for n in range(600)}
+    seen = spark.createDataFrame([(u, "i01") for u in users if u < "u300"], "user_id string, item_id string")
+    met, search = [], factors._best_in_bands
+
+    def counted(users, items, *args):
+        met.append((users.count(), items.count()))
+        return search(users, items, *args)
+
+    monkeypatch.setattr(factors, "_best_in_bands", counted)
+    rows = factors.top_items_per_user(_factor_df(spark, users, items), 3, seen=seen).collect()
+    got = {(r["user_id"], r["rank"]): (r["item_id"], r["score"]) for r in rows}
+    lists = {True: ["best", "i00", "i02"], False: ["best", "i00", "i01"]}
+    assert len(rows) == 1800
+    assert got == {(u, n): (i, 6.0 if i == "best" else 3.0) for u in users for n, i in enumerate(lists[u < "u300"], 1)}
+    assert met[0][0] <= 128 and met[0][1] == 5
