@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recsmith.plans.logfiles import SCAN_LOG_LINES_SQL
@@ -70,6 +72,22 @@ _DELIMITED_VALUE_SQL = (
 PUBLISH_KEYED_SQL = f"SELECT user_id AS key, {_DELIMITED_VALUE_SQL} AS value FROM behavior_log"
 
 
+def _dealt_by_file(lines: DataFrame, n_files: int) -> Callable[[str], DataFrame]:
+    """Copy lines into folders by a hash of their file, about one a file, and return
+    the function that reads one file's lines, without going through all others."""
+    folders = min(n_files, 1000)
+
+    def folder(name: Column) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(folders)).cast("int")
+
+    path = scratch_path(lines.sparkSession, "lines-by-file")
+    # a few tasks a folder, so that no file fills one alone
+    dealt = lines.withColumn("_folder", folder(F.col("file_name"))).repartition("_folder", F.pmod(F.xxhash64("line_no"), F.lit(8)))
+    dealt.write.partitionBy("_folder").parquet(path)
+    saved = lines.sparkSession.read.schema(dealt.schema).parquet(path)  # lists the folders once
+    return lambda name: saved.where((F.col("_folder") == folder(F.lit(name))) & (F.col("file_name") == name)).drop("_folder")
+
+
 def publish_daily_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -90,15 +108,18 @@ def publish_daily_files(
     """
     if ledger_path:
         lines = file_ledger.pending(lines, ledger_path)
-    for row in lines.select("file_name").distinct().orderBy("file_name").collect():  # a few files a day
-        file, attempt = lines.where(F.col("file_name") == row["file_name"]), file_ledger.new_attempt()
+    names = [r.file_name for r in lines.select("file_name").where("file_name is not null").distinct().orderBy("file_name").collect()]  # a few files a day
+    if names:
+        one_file = _dealt_by_file(lines, len(names))
+    for name in names:
+        file, attempt = one_file(name), file_ledger.new_attempt()
         valid, rejected = log_lines.scan_lines(file)
         if quarantine_path:
             rejected.write.parquet(file_ledger.attempt_path(quarantine_path, attempt))
         if bootstrap_servers or topic_path:
             topics.write_topic(topics.encode_delimited(valid), topic, bootstrap_servers, topic_path, topics.RELIABLE_PRODUCER)
         if ledger_path:
-            file_ledger.record(file, ledger_path, attempt)
+            file_ledger.record(spark.range(1).select(F.lit(name).alias("file_name")), ledger_path, attempt)
     return topics.encode_delimited(log_lines.scan_lines(lines)[0], keep=("file_name", "line_no"))
 
 

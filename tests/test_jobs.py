@@ -101,6 +101,20 @@ def test_publishing_that_breaks_off_repeats_one_file_at_most(spark, tmp_path, mo
     assert sorted(r["file_name"] for r in rejected.collect()) == ["a", "b", "c"]
 
 
+def test_publishing_a_file_does_not_read_the_others(spark, tmp_path, monkeypatch):
+    raw_lines(spark, ["a", "b", "c", "d"]).coalesce(1).write.parquet(str(tmp_path / "lines"))
+    read, write_topic = [], topics.write_topic
+
+    def watched(messages, *args):
+        read.append({r[0].rpartition("/")[0] for r in messages.select(F.input_file_name()).collect()})
+        write_topic(messages, *args)
+
+    monkeypatch.setattr(topics, "write_topic", watched)
+    publish.publish_daily_files(spark, spark.read.parquet(str(tmp_path / "lines")), topic_path=str(tmp_path / "topic"))
+    assert len(read) == 4 and len(set.union(*read)) > 1 and all(len(folders) == 1 for folders in read)
+    assert topics.read_topic(spark, topics.DELIMITED_TOPIC, path=str(tmp_path / "topic")).count() == 8
+
+
 def test_look_ups_read_their_buckets_only(spark, tmp_path):
     path = str(tmp_path / "table")
     table = spark.range(1000).select(F.concat(F.lit("i"), "id").alias("id"), F.col("id").alias("value"))
